@@ -96,7 +96,7 @@ def conform_ticks(decoded: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(value: Column = F.col("value")) -> Column:
+def reject_reason(value: Column | None = None) -> Column:
     """Why a conformed record cannot be stored, or null when it can.
 
     The first that applies of: ``empty`` (no payload bytes), ``malformed``
@@ -105,6 +105,7 @@ def reject_reason(value: Column = F.col("value")) -> Column:
     ``missing_symbol`` (no string ``symbol``).  An empty symbol and null or
     odd measures are accepted.
     """
+    value = F.col("value") if value is None else value
     return (
         F.when(is_empty_value(value), F.lit("empty"))
         .when(F.col("malformed"), F.lit("malformed"))

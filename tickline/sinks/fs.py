@@ -63,3 +63,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def mkdirs(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents if absent."""
+    fs, p = _fs(spark, folder)
+    fs.mkdirs(p)

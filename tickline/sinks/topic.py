@@ -5,11 +5,14 @@ the ``key`` column so that one symbol's messages share a partition; the
 broker assigns offsets and a failed send fails the task (and the job).
 
 Offline, a topic is a folder of Parquet files with the Kafka source's
-columns.  The partition is ``pmod(hash(key), partitions)``, so a key always
-maps to one partition, and the offset is ``sequence * 2**40`` plus a
-per-write unique id: writes with different sequences never reuse an
-offset, and offsets grow with the sequence.  Writes run on the executors;
-nothing is gathered on the driver.
+columns, one sub-folder ``seq=<n>`` per write.  The partition is
+``pmod(hash(key), partitions)``, so a key always maps to one partition, and
+the offset is ``sequence * 2**40`` plus a per-write unique id: writes with
+different sequences never reuse an offset, and offsets grow with the
+sequence.  Writing a sequence again replaces that write, so a streaming
+producer that republishes a replayed micro-batch under its batch id does
+not duplicate it.  Writes run on the executors; nothing is gathered on the
+driver.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.schema import TOPIC_RECORD_SCHEMA
+from tickline.sinks import fs
 
 #: Offsets of one write occupy [sequence * 2**40, (sequence + 1) * 2**40).
 SEQUENCE_SHIFT = 40
@@ -27,14 +30,8 @@ MAX_WRITE_TASKS = 64
 
 def next_sequence(spark: SparkSession, path: str) -> int:
     """The first write sequence not yet used by the offline topic at ``path`` (0 when absent)."""
-    try:
-        existing = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
-        top = existing.agg(F.max("offset").alias("m")).first()["m"]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
-    return 0 if top is None else (int(top) >> SEQUENCE_SHIFT) + 1
+    used = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, path) if n.startswith("seq=")]
+    return max(used) + 1 if used else 0
 
 
 def publish(messages: DataFrame, target: str, topic: str, partitions: int = 8, format: str = "parquet",
@@ -62,5 +59,7 @@ def publish(messages: DataFrame, target: str, topic: str, partitions: int = 8, f
         "value",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
+        F.lit(seq).alias("seq"),
     )
-    records.write.mode("append").options(**opts).format(format).save(target)
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**opts)
+     .partitionBy("seq").format(format).save(target))

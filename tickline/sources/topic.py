@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.operators.messages import of_topic
 from tickline.schema import TICK_TOPIC, TOPIC_RECORD_SCHEMA
 
 KAFKA_COLUMNS = ["partition", "offset", "topic", "key", "value", "timestamp", "timestampType"]
 
+#: Schema of offline topic files: the record columns plus the write sequence
+#: folder (``seq=<n>``), declared so that a stream started on an empty topic
+#: reads later writes with the same schema.
+FILE_TOPIC_SCHEMA = T.StructType([*TOPIC_RECORD_SCHEMA.fields, T.StructField("seq", T.IntegerType(), True)])
+
 
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(*KAFKA_COLUMNS[:-1], F.col("timestampType").alias("timestamp_type"))
@@ -33,7 +39,8 @@ def read_topic(spark: SparkSession, path_or_servers: str, topic: str | None = TI
         reader = reader.option("subscribe" if topic else "subscribePattern", topic or ".*")
         reader = reader.option("startingOffsets", "earliest").options(**opts)
         return _from_kafka(reader.load())
-    df = spark.read.schema(TOPIC_RECORD_SCHEMA).options(**opts).format(format).load(path_or_servers)
+    df = spark.read.schema(FILE_TOPIC_SCHEMA).options(**opts).format(format).load(path_or_servers)
+    df = df.select(*TOPIC_RECORD_SCHEMA.fieldNames())
     return of_topic(df, topic) if topic else df
 
 
@@ -50,5 +57,6 @@ def subscribe(spark: SparkSession, path_or_servers: str, topic: str | None = TIC
         reader = reader.option("subscribe" if topic else "subscribePattern", topic or ".*")
         reader = reader.option("startingOffsets", "earliest").option("failOnDataLoss", "true").options(**opts)
         return _from_kafka(reader.load())
-    df = spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**opts).format(format).load(path_or_servers)
+    df = spark.readStream.schema(FILE_TOPIC_SCHEMA).options(**opts).format(format).load(path_or_servers)
+    df = df.select(*TOPIC_RECORD_SCHEMA.fieldNames())
     return of_topic(df, topic) if topic else df
