@@ -53,16 +53,21 @@ def variant_present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object.
+def is_braced(text: Column) -> Column:
+    """True when text, trimmed of JSON white space, starts with '{' and ends with '}'."""
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
 
-    ``from_json`` sets ``_corrupt_record`` both for text that is not an
-    object and for an object with a field of the wrong type (it then keeps
-    the other fields).  Text counts as one object when it is braced after
-    trimming JSON white space and the parser did not give up on all of it.
+def is_json_object(braced: Column, parsed: Column) -> Column:
+    """True when the text was exactly one JSON object.
+
+    ``braced`` is ``is_braced`` of the text and ``parsed`` its
+    ``parse_message``.  ``from_json`` sets ``_corrupt_record`` both for
+    text that is not an object and for an object with a field of the wrong
+    type (it then keeps the other fields), so text counts as one object
+    when it is braced and the parser did not give up on all of it.
     """
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    braced = trimmed.startswith("{") & trimmed.endswith("}")
     fields = [parsed[k] for k in ["symbol", "timestamp", "price", "volume", "high", "low", *CHANGE_52W_KEYS]]
     any_field = F.greatest(*[f.isNotNull() for f in fields])
     gave_up = parsed["_corrupt_record"].isNotNull() & ~any_field

@@ -62,22 +62,21 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
 
+#: Parse pattern for text that passed ``ISO_INSTANT_PATTERN``, once an offset is present.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd[' ']['T']HH:mm[:ss[.SSSSSS]]XXX"
+
+
 def normalize_event_time(text: Column | str) -> Column:
     """Parse ISO-8601 timestamp text with any UTC offset into an instant.
 
     Text that is not a full date-time in the accepted shape (epoch numbers,
     bare times, words, impossible dates, out-of-range times) gives null.
-    Text without an offset is UTC.  The text is first rebuilt in a canonical
-    form with an explicit offset so that the session time zone never leaks
-    into the result, then parsed with ``try_to_timestamp`` so bad values
-    give null instead of an error under ANSI mode.
+    Text without an offset is UTC: a 'Z' is appended before parsing, so the
+    session time zone never leaks into the result.  ``try_to_timestamp``
+    parses strictly (no 30 February, no hour 24) and gives null instead of
+    an error under ANSI mode.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_INSTANT_PATTERN, i)
-
-    seconds = F.when(part(4) == "", F.lit("00")).otherwise(part(4))
-    offset = F.when((part(6) == "") | (part(6) == "Z"), F.lit("+00:00")).otherwise(part(6))
-    canonical = F.concat(part(1), F.lit("T"), part(2), F.lit(":"), part(3), F.lit(":"), seconds, part(5), offset)
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(canonical))
+    has_offset = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    with_offset = F.concat(t, F.when(has_offset, F.lit("")).otherwise(F.lit("Z")))
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(with_offset, F.lit(ISO_INSTANT_FORMAT)))

@@ -4,6 +4,13 @@ Each function maps a DataFrame to a DataFrame with narrow transformations
 only, so the same code serves a batch read of a topic and a streaming one,
 and all of it stays inside whole-stage code generation.
 
+The JSON parse and the timestamp parse are produced by a ``Generate``
+(``inline`` of a one-element array).  Catalyst pushes filters through
+projections by inlining the projected expressions, so a filter on the
+reject reason would otherwise evaluate ``from_json`` and the timestamp
+regular expressions many times per row; a filter cannot move below the
+generator that produces the columns it reads, so each parse runs once.
+
 * ``decode_ticks`` parses the JSON payload against the fixed message schema
   and flattens it, one output row per input row.
 * ``conform_ticks`` maps decoded fields onto the stored tick columns.
@@ -17,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.codec import is_json_object, parse_message, variant_present, variant_string
+from tickline.functions.codec import is_braced, is_json_object, parse_message, variant_present, variant_string
 from tickline.functions.timefn import normalize_event_time
 from tickline.schema import CHANGE_52W_FIELDS, CHANGE_52W_KEYS, MEASURES, TICK_TOPIC
 
@@ -28,6 +35,7 @@ RECORD_KEY = ["topic", "partition", "offset"]
 DECODED_FIELDS = ["symbol", "ts_text", "price", "volume", "high", "low", *CHANGE_52W_FIELDS]
 
 _MSG = "_msg"
+_BRACED = "_braced"
 TS_PRESENT = "_ts_present"
 
 
@@ -65,9 +73,11 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     The input columns are kept, and ``_ts_present`` tells whether the
     ``timestamp`` key held a non-null value of any type.
     """
-    parsed = records.withColumn(_MSG, parse_message(F.col("value")))
+    text = F.col("value").cast("string")
+    once = F.struct(parse_message(F.col("value")).alias(_MSG), is_braced(text).alias(_BRACED))
+    parsed = records.select("*", F.inline(F.array(once)))
     msg = F.col(_MSG)
-    obj = is_json_object(F.col("value").cast("string"), msg)
+    obj = is_json_object(F.col(_BRACED), msg)
 
     def field(c: Column, name: str) -> Column:
         return F.when(obj, c).alias(name)
@@ -91,9 +101,8 @@ def conform_ticks(decoded: DataFrame) -> DataFrame:
     sent; ``change_52w`` is the first non-null of the three 52-week names.
     Nothing is range-checked, scaled or recomputed.
     """
-    return decoded.withColumn("time", normalize_event_time(F.col("ts_text"))).withColumn(
-        "change_52w", F.coalesce(*[F.col(f) for f in CHANGE_52W_FIELDS])
-    )
+    timed = decoded.select("*", F.inline(F.array(F.struct(normalize_event_time(F.col("ts_text")).alias("time")))))
+    return timed.withColumn("change_52w", F.coalesce(*[F.col(f) for f in CHANGE_52W_FIELDS]))
 
 
 def reject_reason(value: Column | None = None) -> Column:

@@ -19,7 +19,7 @@ from tickline.schema import TICK_COLUMNS, TICK_TOPIC
 from tickline.session import run_folder
 from tickline.sinks.store import STORED_COLUMNS, TickStore, ensure_tick_table
 from tickline.sinks.topic import publish
-from tickline.sources.tables import read_table
+from tickline.sources.tables import read_table, spread_for_cores
 from tickline.sources.topic import read_topic
 
 
@@ -126,7 +126,7 @@ def store_tick_replay(spark: SparkSession, tables: str,
 def backfill_store_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Read the whole tick topic from its earliest offset, validate it and store it in a new chunked store."""
     store = ensure_tick_table(spark, run_folder(spark, "backfill"))
-    ticks = accepted_ticks(read_table(spark, tables, "tick_topic"))
+    ticks = accepted_ticks(spread_for_cores(read_table(spark, tables, "tick_topic")))
     store.write(ticks.select(*TICK_COLUMNS))
     return store.read().select(*STORED_COLUMNS)
 

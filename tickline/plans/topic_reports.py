@@ -28,11 +28,11 @@ from tickline.operators.messages import (
 )
 from tickline.operators.ranges import records_in_batches
 from tickline.schema import CHANGE_52W_FIELDS, CHANGE_52W_KEYS, TICK_COLUMNS, TICK_TOPIC
-from tickline.sources.tables import read_table
+from tickline.sources.tables import read_table, spread_for_cores
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "tick_topic")
+    return spread_for_cores(read_table(spark, tables, "tick_topic"))
 
 
 def decoded_messages(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,6 +20,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_for_cores(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer tasks than there are cores.
+
+    Parquet splits at row-group boundaries, so a table held in a few large
+    files can arrive in a handful of tasks.  Jobs whose per-row work is
+    heavy (JSON parsing) then run on a few cores only; a round-robin
+    repartition spreads it.  When the scan already has enough tasks, as on
+    a cluster reading many files, the DataFrame is returned unchanged and
+    no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_glob(root: str, name: str) -> str:
     """A path pattern matching table ``name`` that a file stream source can list.
 
