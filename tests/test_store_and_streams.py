@@ -170,3 +170,29 @@ def test_live_provider_isolates_failures(spark):
     assert got["XBAD"].error == "unknown symbol" and got["XBAD"].last_price is None
     assert got["A"].error is None and got["A"].last_volume == 10.0 and math.isnan(got["A"].day_high)
     assert got["A"].observed_at == datetime(2024, 1, 2)
+
+
+def test_clustered_files_are_sorted_and_positions_follow_storage(spark, scratch):
+    from tickline.plans.storage_jobs import stored_order
+
+    store = ensure_tick_table(spark, f"{scratch}/s")
+    data = ticks(500, step_minutes=13) + ticks(100, step_minutes=13)
+    store.write(spark.createDataFrame(data, TICK_SCHEMA).repartition(7))
+    files = spark.read.parquet(store.path).select(
+        "chunk", "symbol", "time", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i")).collect()
+    by_file = {}
+    for r in files:
+        by_file.setdefault(r.f, []).append(r)
+    for rows in by_file.values():
+        rows.sort(key=lambda r: r.i)
+        keys = [(r.chunk, r.symbol, -r.time.timestamp()) for r in rows]
+        assert keys == sorted(keys)
+    got = stored_order(store).collect()
+    assert Counter((r.chunk, r.symbol, r.time) for r in got) == Counter((r.chunk, r.symbol, r.time) for r in files)
+    groups = {}
+    for r in got:
+        groups.setdefault((r.chunk, r.symbol), []).append(r)
+    for rows in groups.values():
+        rows.sort(key=lambda r: r.pos)
+        assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a.time >= b.time for a, b in zip(rows, rows[1:]))

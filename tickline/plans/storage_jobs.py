@@ -56,13 +56,24 @@ def stored_order(store: TickStore) -> DataFrame:
 
     Storage order is file name, then row position in the file; files of a
     chunk are named in the order of the range partitions that wrote them.
+    A symbol's rows in one file are contiguous (files are sorted), so a
+    row's position is the number of its (chunk, symbol) rows in earlier
+    files plus its distance from the first such row in its own file.  The
+    per-file counts are one row per (file, chunk, symbol); only they are
+    ordered, so a symbol with many rows never gathers in one task.
     """
     rows = store.spark.read.parquet(store.path).where(store.visible()).select(
         "chunk", "symbol", "time",
-        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
     )
-    w = Window.partitionBy("chunk", "symbol").orderBy("_file", "_row")
-    return rows.select("chunk", "symbol", "time", F.row_number().over(w).cast("bigint").alias("pos"))
+    per_file = rows.groupBy("chunk", "symbol", "_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    earlier = Window.partitionBy("chunk", "symbol").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    placed = rows.join(offsets, ["chunk", "symbol", "_file"])
+    pos = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
+    return placed.select("chunk", "symbol", "time", pos.cast("bigint").alias("pos"))
 
 
 def cluster_by_symbol_time(spark: SparkSession, tables: str) -> DataFrame:

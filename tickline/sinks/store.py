@@ -153,6 +153,7 @@ class TickStore:
 
     def read(self, with_commit: bool = False) -> DataFrame:
         """Every visible stored row with ``chunk`` (and ``batch_id``, ``commit`` when asked)."""
+        self.refresh()
         df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path).where(self.visible())
         cols = [*STORED_COLUMNS, "batch_id", "commit"] if with_commit else [*STORED_COLUMNS, "batch_id"]
         return df.select(*cols)

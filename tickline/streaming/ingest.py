@@ -117,3 +117,36 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
 def read_quarantine(store_spark, path: str) -> DataFrame:
     """Rejected records written by mode ``quarantine``: partition, offset, raw value, reason."""
     return store_spark.read.parquet(path).select("partition", "offset", "value", "reject_reason")
+
+
+def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str, quarantine_path: str,
+                      query_id: str, properties: dict[str, str] | None = None,
+                      dedup_delay: str = DEFAULT_DEDUP_DELAY, trigger: dict | None = None) -> StreamingQuery:
+    """The consumer into a relational table: quarantine rejects, publish each batch atomically.
+
+    Each micro-batch's accepted ticks go through ``atomic_batch_append`` under
+    ``(query_id, batch_id)``, so a batch replayed after a restart finds
+    itself in the ledger and adds nothing.
+    """
+    from tickline.sinks.jdbc import atomic_batch_append, ensure_jdbc_table
+
+    ensure_jdbc_table(records.sparkSession, url, table, properties)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        checked = with_reject_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if checked.isEmpty():
+                return
+            commit = batch_commit(query_id, batch_id)
+            (checked.where(F.col("reject_reason").isNotNull())
+             .select("partition", "offset", "value", "reject_reason", F.lit(commit).alias("commit"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commit")
+             .parquet(quarantine_path))
+            accepted = checked.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
+            atomic_batch_append(accepted, url, table, query_id, batch_id, properties)
+        finally:
+            checked.unpersist()
+
+    writer = dedup_redelivered(records, dedup_delay).writeStream.foreachBatch(sink)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

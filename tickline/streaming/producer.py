@@ -34,15 +34,19 @@ def new_sweeps(polls_stream: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(["poll_id"]))
 
 
-def sweep_answers(sweep_ids: DataFrame, responses: DataFrame, watchlist: DataFrame,
-                  provider: TableQuoteProvider) -> DataFrame | None:
-    """One row per (poll_id, active symbol) of the given sweeps with the provider's answer."""
-    sweeps = sweep_instants(responses.join(sweep_ids.select("poll_id").distinct(), "poll_id", "left_semi"))
+def sweep_answers(sweep_ids: DataFrame, responses: DataFrame, watchlist: DataFrame) -> DataFrame | None:
+    """One row per (poll_id, active symbol) of the given sweeps with the provider's answer.
+
+    Only the responses of these sweeps are read, so a micro-batch costs its
+    own sweeps, not the whole response history.
+    """
+    mine = responses.join(sweep_ids.select("poll_id").distinct(), "poll_id", "left_semi")
+    sweeps = sweep_instants(mine)
     bounds = day_bounds(sweeps)
     if bounds is None:
         return None
     wanted = active_per_sweep(sweeps, watchlist, *bounds)
-    return provider.sweep(wanted)
+    return TableQuoteProvider(mine).sweep(wanted)
 
 
 def answers_to_messages(answers: DataFrame) -> DataFrame:
@@ -61,10 +65,8 @@ def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist:
                        handle: Callable[[DataFrame, int], None], trigger: dict | None = None,
                        name: str | None = None) -> StreamingQuery:
     """Run ``handle(answers, batch_id)`` for the sweeps of each micro-batch."""
-    provider = TableQuoteProvider(responses)
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = sweep_answers(batch, responses, watchlist, provider)
+        answers = sweep_answers(batch, responses, watchlist)
         if answers is not None:
             handle(answers, batch_id)
 
