@@ -41,6 +41,11 @@ def floor_instant(ts: Column | str, width_micros: int) -> Column:
     return F.timestamp_micros(F.floor(micros / width_micros) * width_micros)
 
 
+def time_bucket(ts: Column | str, width_micros: int) -> Column:
+    """Number of the fixed-width bucket (aligned to the epoch) holding an instant."""
+    return F.floor(F.unix_micros(_col(ts)) / width_micros)
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour holding an instant."""
     return floor_instant(ts, MICROS_PER_HOUR)
