@@ -28,7 +28,7 @@ SHARED = {
 }
 
 #: SQL files that are building blocks or cover only some columns of a query.
-NOT_QUERIES = {"message_checks", "stored_ticks", "published_store", "ingest_ticks_to_store"}
+NOT_QUERIES = {"message_checks", "stored_ticks", "published_store", "ingest_ticks_to_store", "batch_audit_counts"}
 
 
 def load(name: str) -> str:
