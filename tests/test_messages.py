@@ -43,6 +43,8 @@ CASES = [
     ('"text"', "malformed", None),
     ('{' + A + '} trailing', "malformed", None),
     ("{}", "missing_time", None),
+    ('{"price":"x"}', "missing_time", None),
+    ('{"price":"x","symbol":"A","timestamp":"2024-01-02T14:30:00Z"}', None, lambda r: r.price is None),
     ('{"symbol":"A","timestamp":null}', "missing_time", None),
     ('{"symbol":"A","timestamp":"soon"}', "bad_time", None),
     ('{"symbol":"A","timestamp":"14:30:00"}', "bad_time", None),

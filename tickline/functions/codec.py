@@ -59,16 +59,19 @@ def is_braced(text: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def is_json_object(braced: Column, parsed: Column) -> Column:
+def is_json_object(braced: Column, parsed: Column, text: Column) -> Column:
     """True when the text was exactly one JSON object.
 
     ``braced`` is ``is_braced`` of the text and ``parsed`` its
     ``parse_message``.  ``from_json`` sets ``_corrupt_record`` both for
     text that is not an object and for an object with a field of the wrong
-    type (it then keeps the other fields), so text counts as one object
-    when it is braced and the parser did not give up on all of it.
+    type (it then keeps the other fields).  Only when it set it and kept no
+    field at all is the text looked at again, with ``json_object_keys``,
+    which is null unless the text is one JSON object; that second look is
+    needed for a rare row only, so it is evaluated for that row only.
     """
     fields = [parsed[k] for k in ["symbol", "timestamp", "price", "volume", "high", "low", *CHANGE_52W_KEYS]]
     any_field = F.greatest(*[f.isNotNull() for f in fields])
     gave_up = parsed["_corrupt_record"].isNotNull() & ~any_field
-    return braced & parsed.isNotNull() & ~gave_up
+    still_object = F.when(gave_up, F.json_object_keys(text).isNotNull()).otherwise(F.lit(True))
+    return braced & parsed.isNotNull() & still_object

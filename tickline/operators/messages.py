@@ -77,7 +77,7 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     once = F.struct(parse_message(F.col("value")).alias(_MSG), is_braced(text).alias(_BRACED))
     parsed = records.select("*", F.inline(F.array(once)))
     msg = F.col(_MSG)
-    obj = is_json_object(F.col(_BRACED), msg)
+    obj = is_json_object(F.col(_BRACED), msg, text)
 
     def field(c: Column, name: str) -> Column:
         return F.when(obj, c).alias(name)
