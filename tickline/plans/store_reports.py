@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.codec import encode_value
-from tickline.functions.timefn import floor_instant, hour_start, utc_date
+from tickline.functions.timefn import chunk_of, floor_instant, hour_start, utc_date
 from tickline.operators.latest import newest_n, tick_order
 from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sources.tables import read_table
@@ -176,3 +176,23 @@ def utc(year: int, month: int, day: int) -> datetime:
 def select_symbols(ticks: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """Ticks whose symbol is exactly one of ``symbols``."""
     return ticks.where(F.col("symbol").isin(list(symbols)))
+
+
+def chunk_skew_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per storage chunk of the stored ticks: rows, distinct symbols, the hottest symbol and its share.
+
+    A symbol holding a large share of a chunk makes that chunk's writes and
+    scans lean on few tasks; this report finds such chunks.  Counts per
+    (chunk, symbol) combine map-side, so the hot symbol costs no more than
+    any other.
+    """
+    per_symbol = _store(spark, tables).groupBy(chunk_of("time").alias("chunk"), "symbol").agg(F.count(F.lit(1)).alias("n"))
+    g = per_symbol.groupBy("chunk").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("symbols"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("symbol"))).alias("top"),
+    )
+    return g.select(
+        "chunk", F.col("rows").cast("bigint").alias("rows"), F.col("symbols").cast("bigint").alias("symbols"),
+        F.col("top.symbol").alias("top_symbol"), (-F.col("top.neg") / F.col("rows")).alias("top_share"),
+    )

@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ from tickline.operators.ranges import records_in_batches
 from tickline.schema import CHANGE_52W_FIELDS, CHANGE_52W_KEYS, TICK_COLUMNS, TICK_TOPIC
 from tickline.sources.tables import read_table, spread_for_cores
 
+#: Start of the live period of the sample data: chunks ending by then were closed before live ingest.
+LIVE_START = datetime(2024, 3, 4, tzinfo=timezone.utc)
+
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
     return spread_for_cores(read_table(spark, tables, "tick_topic"))
@@ -321,3 +324,28 @@ def asof_quote_lookup(spark: SparkSession, tables: str) -> DataFrame:
         F.col("tick.time").alias("tick_time"), F.col("tick.price").alias("tick_price"),
     )
 
+
+
+def reopened_chunks(spark: SparkSession, tables: str, closed_before: datetime = LIVE_START) -> DataFrame:
+    """Closed storage chunks that accepted topic ticks will write into.
+
+    A chunk is closed when its whole range ends by ``closed_before``
+    (chunk + 7 days <= that day); compaction rewrites such chunks once.
+    Late ticks land in the chunk of their own time, so every closed chunk
+    receiving accepted ticks needs compacting again.  One row per such
+    chunk: late_ticks (distinct records), symbols, first and last arrival,
+    and stored_rows already held there (0 when none).
+    """
+    limit = closed_before.astimezone(timezone.utc).date() - timedelta(days=7)
+    ticks = accepted_ticks(_topic(spark, tables)).withColumn("chunk", chunk_of("time"))
+    late = ticks.where(F.col("chunk") <= F.lit(limit)).groupBy("chunk").agg(
+        F.count(F.lit(1)).alias("late_ticks"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.min("timestamp").alias("first_arrival"),
+        F.max("timestamp").alias("last_arrival"),
+    )
+    stored = read_table(spark, tables, "tick_store").where(chunk_of("time") <= F.lit(limit)).groupBy(
+        chunk_of("time").alias("chunk")).agg(F.count(F.lit(1)).alias("stored_rows"))
+    out = late.join(stored, "chunk", "left")
+    return out.select("chunk", "late_ticks", "symbols", "first_arrival", "last_arrival",
+                      F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"))
