@@ -147,3 +147,18 @@ def test_fail_fast_keeps_the_store(spark, small_tables):
     want = duck(small_tables).execute("SELECT count(*) FROM tick_store").fetchall()[0][0]
     assert df.count() == want
     assert df.where(F.col("time").isNull()).count() == 0
+
+
+def test_streamed_daily_close_matches_batch_close_of_closed_days(spark, small_tables):
+    streamed = stream_jobs.stream_daily_close(spark, small_tables).collect()
+    con = duck(small_tables)
+    sql = load("late_tick_report").split("SELECT \"partition\", \"offset\", symbol, time")[0]
+    rows = con.execute(sql + """ SELECT symbol, CAST(time AS DATE) AS day, time, price FROM accepted
+        QUALIFY row_number() OVER (PARTITION BY symbol, CAST(time AS DATE)
+            ORDER BY time DESC, price DESC NULLS LAST, volume DESC NULLS LAST, high DESC NULLS LAST,
+                     low DESC NULLS LAST, change_52w DESC NULLS LAST) = 1""").fetchall()
+    last = con.execute(sql + " SELECT max(time) FROM accepted").fetchall()[0][0]
+    closed_before = (last.replace(tzinfo=None) - __import__("datetime").timedelta(hours=1)).date()
+    want = bag((s, d, t, p) for s, d, t, p in rows if d < closed_before)
+    got = bag((r.symbol, r.day, r.last_time, r.close) for r in streamed)
+    assert got == want

@@ -25,6 +25,7 @@ from tickline.streaming.ingest import IngestOptions, TickValidationError, read_q
 from tickline.streaming.producer import start_producer, start_sweep_stream
 from tickline.streaming.queries import (
     PROGRESS_SCHEMA,
+    daily_close_watermarked,
     distinct_record_stream,
     late_alerts,
     latest_quotes,
@@ -93,6 +94,13 @@ def stream_price_bars_watermarked(spark: SparkSession, tables: str) -> DataFrame
     return spark.read.parquet(f"{work}/out")
 
 
+def stream_daily_close(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily close per symbol from the topic stream, emitted once the watermark closes each UTC day."""
+    work = run_folder(spark, "stream-close")
+    _run(start_file_sink(daily_close_watermarked(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
 def _store_with_history(spark: SparkSession, tables: str, purpose: str) -> tuple[TickStore, str]:
     work = run_folder(spark, purpose)
     store = ensure_tick_table(spark, f"{work}/store")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.functions.timefn import chunk_of, seconds_between
+from tickline.functions.timefn import chunk_of, seconds_between, utc_date
 from tickline.operators.messages import RECORD_KEY, with_reject_reason
 from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sinks import fs
@@ -144,3 +144,23 @@ PROGRESS_SCHEMA = (
     "batch_id bigint, timestamp string, input_rows bigint, input_rows_per_second double, "
     "processed_rows_per_second double, duration_ms bigint, end_offset string"
 )
+
+
+def daily_close_watermarked(records: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """Each symbol's last tick per UTC day, emitted once the watermark passes the end of the day.
+
+    State is one ordering struct per open (symbol, day); ticks older than
+    the watermark are dropped as late, copies of a record under the same
+    watermark.  The close, high, low and volume are those of the day's last
+    tick, whose running values already cover the whole day.
+    """
+    checked = with_reject_reason(records).where(F.col("reject_reason").isNull())
+    marked = checked.withWatermark("time", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+    days = marked.groupBy("symbol", F.window("time", "1 day").alias("d")).agg(
+        F.max(F.struct("time", *MEASURES)).alias("t")
+    )
+    return days.select(
+        "symbol", utc_date(F.col("d.start")).alias("day"), F.col("t.time").alias("last_time"),
+        F.col("t.price").alias("close"), F.col("t.high").alias("high"), F.col("t.low").alias("low"),
+        F.col("t.volume").alias("volume"), F.col("t.change_52w").alias("change_52w"),
+    )
