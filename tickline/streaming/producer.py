@@ -78,10 +78,10 @@ def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist:
 
 def start_producer(polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame, topic_target: str,
                    checkpoint: str, topic: str = TICK_TOPIC, format: str = "parquet",
-                   trigger: dict | None = None, sequence_base: int = 0) -> StreamingQuery:
+                   trigger: dict | None = None, sequence_base: int = 0, name: str | None = None) -> StreamingQuery:
     """Start the producer; offline, each micro-batch publishes under its own write sequence."""
 
     def publish_batch(answers: DataFrame, batch_id: int) -> None:
         publish(answers_to_messages(answers), topic_target, topic, format=format, sequence=sequence_base + batch_id)
 
-    return start_sweep_stream(polls_stream, responses, watchlist, checkpoint, publish_batch, trigger, "producer")
+    return start_sweep_stream(polls_stream, responses, watchlist, checkpoint, publish_batch, trigger, name)

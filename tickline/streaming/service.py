@@ -8,6 +8,7 @@ that died is visible instead of being hidden behind the one still running.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,10 @@ def start_service(spark: SparkSession, polls_stream: DataFrame, responses: DataF
     store = ensure_tick_table(spark, store_path)
     fs.mkdirs(spark, topic_path)
     producer = start_producer(polls_stream, responses, watchlist, topic_path, f"{work}/producer-checkpoint",
-                              trigger=producer_trigger)
+                              trigger=producer_trigger, name=f"producer-{uuid.uuid4().hex[:8]}")
     records = subscribe(spark, topic_path, TICK_TOPIC)
     consumer = start_ingest(records, store, f"{work}/consumer-checkpoint", IngestOptions(
         mode="quarantine", quarantine_path=quarantine_path,
-        trigger=consumer_trigger or {"processingTime": "1 second"}, query_name="consumer",
+        trigger=consumer_trigger or {"processingTime": "1 second"}, query_name=f"consumer-{uuid.uuid4().hex[:8]}",
     ))
     return Service(store, producer, consumer)
