@@ -38,6 +38,9 @@ from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sinks import fs
 
 META_DIR = "_tickstore"
+#: Upper bound on rows per stored file; a task with more rows writes several
+#: files, whose names still sort in storage order.
+MAX_ROWS_PER_FILE = 4_000_000
 OWNER_MARKER = "_tickstore_owner.json"
 
 STORE_SCHEMA = T.StructType(
@@ -91,9 +94,11 @@ def cluster_by_symbol_time(ticks: DataFrame) -> DataFrame:
 
     Range partitioning samples the keys, so a symbol with many ticks is
     split over several tasks (each a contiguous stretch of its time range)
-    instead of landing in one.  Each task writes one file per chunk, and
-    file names follow task order, so reading a chunk's files in name order
-    gives the stored order.
+    instead of landing in one.  The number of ranges is the session's
+    shuffle partition count, which adaptive execution lowers when ranges
+    come out small.  Each task writes its rows of a chunk to files named in
+    task order, so reading a chunk's files in name order gives the stored
+    order.
     """
     order = [F.col("chunk"), F.col("symbol"), F.col("time").desc()]
     return ticks.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -189,7 +194,7 @@ class TickStore:
                             F.lit(name).alias("commit"))
         self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         (cluster_by_symbol_time(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("chunk", "commit").parquet(self.path))
+         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("chunk", "commit").parquet(self.path))
         return name
 
     # -- ownership ------------------------------------------------------
