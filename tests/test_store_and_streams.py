@@ -196,3 +196,21 @@ def test_clustered_files_are_sorted_and_positions_follow_storage(spark, scratch)
         rows.sort(key=lambda r: r.pos)
         assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.time >= b.time for a, b in zip(rows, rows[1:]))
+
+
+def test_split_files_keep_storage_order(spark, scratch, monkeypatch):
+    import tickline.sinks.store as store_module
+    from tickline.plans.storage_jobs import stored_order
+
+    monkeypatch.setattr(store_module, "MAX_ROWS_PER_FILE", 7)
+    store = ensure_tick_table(spark, f"{scratch}/s")
+    store.write(spark.createDataFrame(ticks(300, step_minutes=11), TICK_SCHEMA))
+    files = spark.read.parquet(store.path).select(F.input_file_name().alias("f")).distinct().count()
+    assert files >= 300 // 7
+    groups = {}
+    for r in stored_order(store).collect():
+        groups.setdefault((r.chunk, r.symbol), []).append(r)
+    for rows in groups.values():
+        rows.sort(key=lambda r: r.pos)
+        assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a.time >= b.time for a, b in zip(rows, rows[1:]))
