@@ -144,3 +144,28 @@ def accepted_ticks(records: DataFrame, topic: str | None = TICK_TOPIC, distinct:
     cols = ["topic", "partition", "offset", "timestamp", "time", "symbol", *MEASURES, *(extra or [])]
     ticks = checked.select(*cols)
     return distinct_records(ticks) if distinct else ticks
+
+
+class TickValidationError(RuntimeError):
+    """Records that cannot be stored were found in mode ``fail``."""
+
+
+def validate_ticks(records: DataFrame, mode: str = "fail", label: str = "batch") -> tuple[DataFrame, DataFrame]:
+    """Split records into (accepted, rejected) by ``reject_reason``.
+
+    Mode ``fail`` raises ``TickValidationError`` (with counts per reason)
+    when any record is rejected, before the caller writes anything; mode
+    ``quarantine`` returns both parts, which together are the input.  The
+    input should be persisted by the caller when both parts are used.
+    """
+    if mode not in ("fail", "quarantine"):
+        raise ValueError(f"mode must be 'fail' or 'quarantine', not {mode!r}")
+    checked = records if "reject_reason" in records.columns else with_reject_reason(records)
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    accepted = checked.where(F.col("reject_reason").isNull())
+    if mode == "fail":
+        counts = rejected.groupBy("reject_reason").count().collect()
+        if counts:
+            detail = ", ".join(f"{r['reject_reason']}: {r['count']}" for r in sorted(counts, key=lambda r: r[0]))
+            raise TickValidationError(f"{label} has records that cannot be stored ({detail})")
+    return accepted, rejected

@@ -21,7 +21,8 @@ from tickline.session import run_folder
 from tickline.sinks.store import STORED_COLUMNS, ForeignCheckpointError, TickStore, ensure_tick_table
 from tickline.sources.tables import read_table, table_glob
 from tickline.sources.topic import subscribe
-from tickline.streaming.ingest import IngestOptions, TickValidationError, read_quarantine, start_ingest
+from tickline.operators.messages import TickValidationError
+from tickline.streaming.ingest import IngestOptions, read_quarantine, start_ingest
 from tickline.streaming.producer import start_producer, start_sweep_stream
 from tickline.streaming.queries import (
     PROGRESS_SCHEMA,

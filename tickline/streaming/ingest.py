@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.operators.messages import RECORD_KEY, with_reject_reason
+from tickline.operators.messages import RECORD_KEY, TickValidationError, validate_ticks, with_reject_reason
 from tickline.schema import TICK_COLUMNS
 from tickline.sinks.store import TickStore
 
@@ -37,10 +37,6 @@ from tickline.sinks.store import TickStore
 DEFAULT_DEDUP_DELAY = "1 hour"
 
 
-class TickValidationError(RuntimeError):
-    """A batch holds records that cannot be stored, in mode ``fail``."""
-
-
 @dataclass
 class IngestOptions:
     mode: str = "fail"
@@ -60,6 +56,20 @@ def dedup_redelivered(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> D
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
+#: Name of the per-batch metrics the consumer reports in its progress.
+OBSERVED = "ingest_counts"
+
+
+def observed(records: DataFrame) -> DataFrame:
+    """Attach live per-batch counts (records, empty payloads, payload bytes) to the stream's progress."""
+    return records.observe(
+        OBSERVED,
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit(1))).alias("empty"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("payload_bytes"),
+    )
+
+
 def batch_commit(token: str, batch_id: int) -> str:
     """Commit name of one micro-batch of one store binding."""
     return f"{token}-{batch_id:012d}"
@@ -77,19 +87,14 @@ def make_batch_sink(store: TickStore, token: str, opts: IngestOptions) -> Callab
         try:
             if checked.isEmpty():
                 return
-            rejected = checked.where(F.col("reject_reason").isNotNull())
-            if opts.mode == "fail":
-                counts = rejected.groupBy("reject_reason").count().collect()
-                if counts:
-                    detail = ", ".join(f"{r['reject_reason']}: {r['count']}" for r in counts)
-                    raise TickValidationError(f"batch {batch_id} has records that cannot be stored ({detail})")
-            else:
+            accepted, rejected = validate_ticks(checked, opts.mode, f"batch {batch_id}")
+            if opts.mode == "quarantine":
                 commit = batch_commit(token, batch_id)
                 (rejected.select("partition", "offset", "value", "reject_reason", F.lit(commit).alias("commit"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("commit").parquet(opts.quarantine_path))
-            accepted = checked.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS, F.lit(batch_id).alias("batch_id"))
-            store.write(accepted, commit=batch_commit(token, batch_id))
+            store.write(accepted.select(*TICK_COLUMNS, F.lit(batch_id).alias("batch_id")),
+                        commit=batch_commit(token, batch_id))
             if opts.after_write is not None:
                 opts.after_write(batch_id)
         finally:
@@ -106,7 +111,7 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
     """
     opts = opts or IngestOptions()
     token = store.bind(checkpoint)
-    writer = dedup_redelivered(records, opts.dedup_delay).writeStream.foreachBatch(make_batch_sink(store, token, opts))
+    writer = observed(dedup_redelivered(records, opts.dedup_delay)).writeStream.foreachBatch(make_batch_sink(store, token, opts))
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     if opts.query_name:
         writer = writer.queryName(opts.query_name)

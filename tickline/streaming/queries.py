@@ -136,16 +136,27 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
             "processed_rows_per_second": float(p.processedRowsPerSecond or 0.0),
             "duration_ms": int((p.durationMs or {}).get("triggerExecution", 0)),
             "end_offset": str(sources[0].endOffset) if sources else None,
+            "distinct_records": _observed(p, "records"),
+            "payload_bytes": _observed(p, "payload_bytes"),
         })
     return rows
 
 
 PROGRESS_SCHEMA = (
     "batch_id bigint, timestamp string, input_rows bigint, input_rows_per_second double, "
-    "processed_rows_per_second double, duration_ms bigint, end_offset string"
+    "processed_rows_per_second double, duration_ms bigint, end_offset string, "
+    "distinct_records bigint, payload_bytes bigint"
 )
 
 
+def _observed(progress, field: str) -> int | None:
+    metrics = (progress.observedMetrics or {}).get("ingest_counts")
+    if metrics is None:
+        return None
+    value = metrics[field] if field in metrics else None
+    return None if value is None else int(value)
+
+
 def daily_close_watermarked(records: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Each symbol's last tick per UTC day, emitted once the watermark passes the end of the day.
 
