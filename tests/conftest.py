@@ -88,3 +88,9 @@ def norm(v):
 
 def bag(rows) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in rows)
+
+
+def formatted_plan(df) -> str:
+    """The formatted physical plan of a DataFrame, untruncated."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
