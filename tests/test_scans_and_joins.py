@@ -7,8 +7,6 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from tickline.operators.asof import asof_latest
 from tickline.operators.ranges import records_in_batches
 from tickline.operators.sequences import consecutive_pairs, equal_value_runs
@@ -113,4 +111,3 @@ def test_range_join_has_no_cartesian_product(spark):
     cdf = spark.createDataFrame([("q", 0, "t", 0, 0, 5)], "query_id string, batch_id long, topic string, partition int, start_offset long, end_offset long")
     plan = records_in_batches(rdf, cdf)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None
