@@ -214,3 +214,18 @@ def test_split_files_keep_storage_order(spark, scratch, monkeypatch):
         rows.sort(key=lambda r: r.pos)
         assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.time >= b.time for a, b in zip(rows, rows[1:]))
+
+
+def test_bind_recovers_from_an_interrupted_bind(spark, scratch):
+    import json as _json
+
+    from tickline.sinks import fs
+
+    store = ensure_tick_table(spark, f"{scratch}/s")
+    fs.mkdirs(spark, f"{scratch}/ck")
+    fs.write_text_new(spark, f"{scratch}/ck/_tickstore_owner.json", _json.dumps({"store": store.path, "token": "abc"}))
+    assert store.bind(f"{scratch}/ck") == "abc"
+    assert store.bind(f"{scratch}/ck") == "abc"
+    other = ensure_tick_table(spark, f"{scratch}/t")
+    with pytest.raises(ForeignCheckpointError):
+        other.bind(f"{scratch}/ck")

@@ -210,8 +210,15 @@ class TickStore:
         marker = f"{checkpoint.rstrip('/')}/{OWNER_MARKER}"
         m = self.refresh().manifest
         if m.owner_token is None:
-            token = uuid.uuid4().hex[:12]
-            fs.write_text_new(self.spark, marker, json.dumps({"store": self.path, "token": token}))
+            if fs.exists(self.spark, marker):
+                # a bind that stopped between its two writes left the marker; adopt it if it names this store
+                found = json.loads(fs.read_text(self.spark, marker))
+                if found.get("store") != self.path:
+                    raise ForeignCheckpointError(f"checkpoint {checkpoint} is bound to store {found.get('store')}")
+                token = found["token"]
+            else:
+                token = uuid.uuid4().hex[:12]
+                fs.write_text_new(self.spark, marker, json.dumps({"store": self.path, "token": token}))
             self._commit_manifest(owner_checkpoint=checkpoint, owner_token=token)
             return token
         if m.owner_checkpoint != checkpoint:
@@ -265,8 +272,11 @@ def ensure_tick_table(spark: SparkSession, path: str, chunk_days: int = DEFAULT_
     m = TickStore.load_manifest(spark, path)
     if m is None:
         m = Manifest(version=1, chunk_days=chunk_days)
-        fs.write_text_new(spark, f"{TickStore._meta(path)}/manifest-{m.version:010d}.json", json.dumps(asdict(m)))
-    elif m.chunk_days != chunk_days:
+        try:
+            fs.write_text_new(spark, f"{TickStore._meta(path)}/manifest-{m.version:010d}.json", json.dumps(asdict(m)))
+        except FileExistsError:
+            m = TickStore.load_manifest(spark, path)
+    if m.chunk_days != chunk_days:
         raise StoreError(f"store {path} uses {m.chunk_days}-day chunks, not {chunk_days}")
     return TickStore(spark, path, m)
 
