@@ -57,9 +57,14 @@ def conformed_ticks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validated_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Reject reason (null when storable) of every distinct record of the tick topic."""
-    recs = distinct_records(of_topic(_topic(spark, tables)))
-    return with_reject_reason(recs).select("partition", "offset", "reject_reason")
+    """Reject reason (null when storable) of every distinct record of the tick topic.
+
+    Records are checked before repeats are removed, so the shuffle that
+    removes them carries a reason per record instead of its payload.
+    """
+    checked = with_reject_reason(of_topic(_topic(spark, tables)))
+    return distinct_records(checked.select("topic", "partition", "offset", "reject_reason")).select(
+        "partition", "offset", "reject_reason")
 
 
 def latest_quote_board(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,21 +75,21 @@ def latest_quote_board(spark: SparkSession, tables: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted and rejected records per topic and reason."""
-    recs = distinct_records(_topic(spark, tables).select("topic", "partition", "offset", "value"))
-    checked = with_reject_reason(recs)
+    checked = with_reject_reason(_topic(spark, tables).select("topic", "partition", "offset", "value"))
+    recs = distinct_records(checked.select("topic", "partition", "offset", "reject_reason"))
     reason = F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("reason")
-    return checked.groupBy("topic", reason).agg(F.count(F.lit(1)).alias("records"))
+    return recs.groupBy("topic", reason).agg(F.count(F.lit(1)).alias("records"))
 
 
 def legacy_field_usage(spark: SparkSession, tables: str) -> DataFrame:
     """Which name of the 52-week change the accepted records of each topic carry."""
-    recs = distinct_records(_topic(spark, tables).select("topic", "partition", "offset", "value"))
-    checked = with_reject_reason(recs).where(F.col("reject_reason").isNull())
+    checked = with_reject_reason(_topic(spark, tables).select("topic", "partition", "offset", "value"))
     field = F.coalesce(
         *[F.when(F.col(f).isNotNull(), F.lit(k)) for k, f in zip(CHANGE_52W_KEYS, CHANGE_52W_FIELDS)],
         F.lit("none"),
     ).alias("field")
-    return checked.groupBy("topic", field).agg(F.count(F.lit(1)).alias("records"))
+    ok = checked.where(F.col("reject_reason").isNull()).select("topic", "partition", "offset", field)
+    return distinct_records(ok).groupBy("topic", "field").agg(F.count(F.lit(1)).alias("records"))
 
 
 def late_ticks(ticks: DataFrame, threshold: timedelta) -> DataFrame:
@@ -254,29 +259,40 @@ def replayed_commit_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per ingested batch: records, rejects, time bounds of accepted ticks, schema and a sample."""
+    """Per ingested batch: records, rejects, time bounds of accepted ticks, schema and a sample.
+
+    Records are checked before repeats are removed and matched to batches
+    without their payloads; the one sample payload per batch is fetched
+    afterwards by its (partition, offset).
+    """
     commits = read_table(spark, tables, "offset_commits")
-    recs = distinct_records(of_topic(_topic(spark, tables)).select("topic", "partition", "offset", "value"))
-    checked = with_reject_reason(recs)
+    topic = of_topic(_topic(spark, tables))
+    checked = with_reject_reason(topic)
     schema_text = checked.select("partition", "offset", *DECODED_FIELDS, "malformed", "time", "change_52w").schema.simpleString()
-    in_batch = records_in_batches(checked, commits.where(F.col("topic") == F.lit(TICK_TOPIC)))
+    recs = distinct_records(checked.select("topic", "partition", "offset", "reject_reason", "time"))
+    in_batch = records_in_batches(recs, commits.where(F.col("topic") == F.lit(TICK_TOPIC)))
     ok = F.col("reject_reason").isNull()
     per_batch = in_batch.groupBy("query_id", "batch_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~ok, F.lit(1))).alias("rejected"),
         F.min(F.when(ok, F.col("time"))).alias("first_time"),
         F.max(F.when(ok, F.col("time"))).alias("last_time"),
-        F.min(F.when(ok, F.struct("partition", "offset", F.col("value").cast("string").alias("text")))).alias("s"),
+        F.min(F.when(ok, F.struct("partition", "offset"))).alias("s"),
     )
+    wanted = per_batch.where(F.col("s").isNotNull()).select(
+        "query_id", "batch_id", F.col("s.partition").alias("partition"), F.col("s.offset").alias("offset"))
+    samples = wanted.join(topic.select("partition", "offset", F.col("value").cast("string").alias("sample")),
+                          ["partition", "offset"]).dropDuplicates(["query_id", "batch_id"])
     batches = commits.select("query_id", "batch_id").distinct()
-    out = batches.join(per_batch, ["query_id", "batch_id"], "left")
+    out = batches.join(per_batch, ["query_id", "batch_id"], "left").join(
+        samples.select("query_id", "batch_id", "sample"), ["query_id", "batch_id"], "left")
     return out.select(
         "query_id", "batch_id",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         "first_time", "last_time",
         F.lit(schema_text).alias("schema"),
-        F.col("s.text").alias("sample"),
+        "sample",
     )
 
 

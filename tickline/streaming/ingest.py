@@ -1,17 +1,19 @@
 """The consumer: stream topic records into the chunked tick store.
 
 One Structured Streaming query reads records with a fixed schema from the
-earliest offset, drops copies the connector delivered twice (bounded state:
-a watermark on the broker timestamp), and hands each micro-batch to a sink
-that runs on the driver but moves no rows through it:
+earliest offset, decodes, conforms and gives every record a reject reason
+(narrow work on the executors), drops copies the connector delivered twice
+(bounded state: a watermark on the broker timestamp), and hands each
+micro-batch to a sink that runs on the driver but moves no rows through it.
+Decoding comes first so that the de-duplication shuffle carries tick
+columns, and raw payloads only of records that will be quarantined.
 
 1. an empty micro-batch writes nothing;
-2. every record is decoded, conformed and given a reject reason;
-3. mode ``fail``: any rejected record raises before anything is written,
+2. mode ``fail``: any rejected record raises before anything is written,
    which stops the query and reaches the caller; mode ``quarantine``:
    rejected records go, with their reason, to a quarantine table and the
    rest are stored;
-4. accepted ticks are written to the store under a commit named after the
+3. accepted ticks are written to the store under a commit named after the
    store binding and the batch id, so a batch replayed after a crash
    overwrites its own output and each record is stored once.
 
@@ -60,13 +62,19 @@ def dedup_redelivered(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> D
 OBSERVED = "ingest_counts"
 
 
-def observed(records: DataFrame) -> DataFrame:
-    """Attach live per-batch counts (records, empty payloads, payload bytes) to the stream's progress."""
-    return records.observe(
+def checked_records(records: DataFrame) -> DataFrame:
+    """Records with their tick columns and reject reason; the raw payload is kept for rejected ones only."""
+    checked = with_reject_reason(records)
+    payload = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    return checked.select("topic", "partition", "offset", "timestamp", *TICK_COLUMNS, "reject_reason", payload)
+
+
+def observed(checked: DataFrame) -> DataFrame:
+    """Attach live per-batch counts (distinct records, rejected records) to the stream's progress."""
+    return checked.observe(
         OBSERVED,
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit(1))).alias("empty"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("payload_bytes"),
+        F.count(F.when(F.col("reject_reason").isNotNull(), F.lit(1))).alias("rejected"),
     )
 
 
@@ -83,7 +91,7 @@ def make_batch_sink(store: TickStore, token: str, opts: IngestOptions) -> Callab
         raise ValueError("mode 'quarantine' needs a quarantine_path")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reject_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if checked.isEmpty():
                 return
@@ -111,7 +119,8 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
     """
     opts = opts or IngestOptions()
     token = store.bind(checkpoint)
-    writer = observed(dedup_redelivered(records, opts.dedup_delay)).writeStream.foreachBatch(make_batch_sink(store, token, opts))
+    stream = observed(dedup_redelivered(checked_records(records), opts.dedup_delay))
+    writer = stream.writeStream.foreachBatch(make_batch_sink(store, token, opts))
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     if opts.query_name:
         writer = writer.queryName(opts.query_name)
@@ -138,7 +147,7 @@ def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str,
     ensure_jdbc_table(records.sparkSession, url, table, properties)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reject_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if checked.isEmpty():
                 return
@@ -152,6 +161,6 @@ def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str,
         finally:
             checked.unpersist()
 
-    writer = dedup_redelivered(records, dedup_delay).writeStream.foreachBatch(sink)
+    writer = observed(dedup_redelivered(checked_records(records), dedup_delay)).writeStream.foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -62,9 +62,9 @@ def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def accepted_stream(records: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Storable ticks of a record stream, redelivered copies dropped."""
-    checked = with_reject_reason(dedup_redelivered(records, dedup_delay))
-    return checked.where(F.col("reject_reason").isNull())
+    """Storable ticks of a record stream, redelivered copies dropped (after decoding, so payloads are not shuffled)."""
+    ok = with_reject_reason(records).where(F.col("reject_reason").isNull())
+    return dedup_redelivered(ok.select("topic", "partition", "offset", "timestamp", *TICK_COLUMNS), dedup_delay)
 
 
 def latest_quotes(records: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def latest_quotes(records: DataFrame) -> DataFrame:
 
 def reject_counts(records: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Running count of distinct records per topic and reject reason ('accepted' when storable)."""
-    checked = with_reject_reason(dedup_redelivered(records, dedup_delay))
+    checked = with_reject_reason(records).select("topic", "partition", "offset", "timestamp", "reject_reason")
     reason = F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("reason")
-    return checked.groupBy("topic", reason).agg(F.count(F.lit(1)).alias("records"))
+    return dedup_redelivered(checked, dedup_delay).groupBy("topic", reason).agg(F.count(F.lit(1)).alias("records"))
 
 
 def late_alerts(records: DataFrame, threshold: timedelta = timedelta(hours=1),
@@ -137,7 +137,7 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
             "duration_ms": int((p.durationMs or {}).get("triggerExecution", 0)),
             "end_offset": str(sources[0].endOffset) if sources else None,
             "distinct_records": _observed(p, "records"),
-            "payload_bytes": _observed(p, "payload_bytes"),
+            "rejected": _observed(p, "rejected"),
         })
     return rows
 
@@ -145,7 +145,7 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
 PROGRESS_SCHEMA = (
     "batch_id bigint, timestamp string, input_rows bigint, input_rows_per_second double, "
     "processed_rows_per_second double, duration_ms bigint, end_offset string, "
-    "distinct_records bigint, payload_bytes bigint"
+    "distinct_records bigint, rejected bigint"
 )
 
 
