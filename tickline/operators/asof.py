@@ -42,12 +42,11 @@ def asof_latest(left: DataFrame, ticks: DataFrame, left_time: str, keys: Sequenc
     )
     merged = tick_rows.unionByName(left_rows, allowMissingColumns=True).withColumn("_d", time_bucket("_t", bucket_micros))
     w = Window.partitionBy(*keys, "_d").orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    same_bucket = merged.withColumn("_same", F.max("_tick").over(w)).where(F.col("_k") == 1)
+    windowed = merged.withColumn("_same", F.max("_tick").over(w))
+    same_bucket = windowed.where(F.col("_k") == 1)
 
-    bucket_max = tick_rows.withColumn("_d", time_bucket("_t", bucket_micros)).groupBy(*keys, "_d").agg(F.max("_tick").alias("_bucket_max"))
-    buckets = bucket_max.unionByName(same_bucket.select(*keys, "_d"), allowMissingColumns=True).groupBy(*keys, "_d").agg(
-        F.max("_bucket_max").alias("_bucket_max")
-    )
+    # the summary groups by the window's own partitioning, so it reads the same shuffle
+    buckets = windowed.groupBy(*keys, "_d").agg(F.max("_tick").alias("_bucket_max"))
     before = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.withColumn("_prev", F.max("_bucket_max").over(before)).select(*keys, "_d", "_prev")
 
