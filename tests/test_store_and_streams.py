@@ -229,3 +229,29 @@ def test_bind_recovers_from_an_interrupted_bind(spark, scratch):
     other = ensure_tick_table(spark, f"{scratch}/t")
     with pytest.raises(ForeignCheckpointError):
         other.bind(f"{scratch}/ck")
+
+
+def test_live_producer_publishes_one_sweep(spark, scratch):
+    from tickline.plans.storage_jobs import read_back_messages
+    from tickline.streaming.producer import start_live_producer
+
+    def fetch(symbol):
+        if symbol == "BAD":
+            raise RuntimeError("timeout")
+        return {"last_price": 2.5, "last_volume": 100, "day_high": 3.0, "day_low": 2.0, "year_change": 0.1}
+
+    at = datetime(2024, 3, 5, 12, tzinfo=UTC)
+    # made-up watchlist entries: one removed before the sweep, one added after it
+    watchlist = spark.createDataFrame([
+        (1, "core", "AAA", datetime(2024, 1, 1), None),
+        (2, "core", "BAD", datetime(2024, 1, 1), None),
+        (3, "etf", "AAA", datetime(2024, 1, 1), None),
+        (4, "etf", "OLD", datetime(2024, 1, 1), datetime(2024, 2, 1)),
+        (5, "etf", "NEW", datetime(2024, 4, 1), None),
+    ], "entry_id long, list_name string, symbol string, added_at timestamp, removed_at timestamp")
+    provider = CallableQuoteProvider(fetch, parallelism=2, clock=lambda: at)
+    q = start_live_producer(spark, watchlist, provider, f"{scratch}/topic", f"{scratch}/ck",
+                            trigger={"availableNow": True}, clock=lambda: at)
+    q.awaitTermination()
+    rows = read_back_messages(spark, f"{scratch}/topic", "quote_ticks").collect()
+    assert [(bytes(r.key), r.symbol, r.price, r.time) for r in rows] == [(b"AAA", "AAA", 2.5, datetime(2024, 3, 5, 12))]

@@ -13,8 +13,9 @@ differs from one already used elsewhere.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +23,7 @@ from tickline.functions.codec import encode_value
 from tickline.operators.sweeps import active_per_sweep, day_bounds, sweep_instants
 from tickline.schema import TICK_COLUMNS, TICK_TOPIC
 from tickline.sinks.topic import publish
-from tickline.sources.provider import TableQuoteProvider
+from tickline.sources.provider import CallableQuoteProvider, TableQuoteProvider, active_symbols
 
 #: Watermark delay within which a sweep id seen again is ignored.
 SWEEP_DEDUP_DELAY = "1 hour"
@@ -85,3 +86,24 @@ def start_producer(polls_stream: DataFrame, responses: DataFrame, watchlist: Dat
         publish(answers_to_messages(answers), topic_target, topic, format=format, sequence=sequence_base + batch_id)
 
     return start_sweep_stream(polls_stream, responses, watchlist, checkpoint, publish_batch, trigger, name)
+
+
+def start_live_producer(spark: SparkSession, watchlist: DataFrame, provider: CallableQuoteProvider, topic_target: str,
+                        checkpoint: str, topic: str = TICK_TOPIC, format: str = "parquet",
+                        interval: str = "60 seconds", trigger: dict | None = None,
+                        clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc)) -> StreamingQuery:
+    """Poll live quotes: one sweep per micro-batch of a one-row rate source, every ``interval``.
+
+    Each sweep fetches the symbols active on the watchlist at that moment
+    through ``provider`` on the executors and publishes the successful
+    quotes in the same job, under the micro-batch id as write sequence.
+    """
+    pacing = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def sweep(_: DataFrame, batch_id: int) -> None:
+        at = clock()
+        answers = provider.snapshot(active_symbols(watchlist, at).select("symbol"), at)
+        publish(answers_to_messages(answers), topic_target, topic, format=format, sequence=batch_id)
+
+    w = pacing.writeStream.foreachBatch(sweep).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"processingTime": interval})).start()
