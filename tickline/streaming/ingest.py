@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.operators.messages import RECORD_KEY, TickValidationError, validate_ticks, with_reject_reason
+from tickline.operators.messages import RECORD_KEY, validate_ticks, with_reject_reason
 from tickline.schema import TICK_COLUMNS
 from tickline.sinks.store import TickStore
 
