@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.timefn import seconds_between, utc_date
@@ -142,10 +142,16 @@ def _has_issue(flag: Column, name: str) -> Column:
 
 
 def watchlist_hygiene(spark: SparkSession, tables: str) -> DataFrame:
-    """Watchlist entries whose symbol text would poll the wrong thing, or that repeat an earlier entry."""
+    """Watchlist entries whose symbol text would poll the wrong thing, or that repeat an earlier entry.
+
+    The first entry of each (list, symbol) comes from an aggregate joined
+    back, not from a window, so an often repeated pair is combined map-side
+    and adaptive execution can split it in the join.
+    """
     wl = read_table(spark, tables, "watchlist")
-    first = Window.partitionBy("list_name", "symbol")
-    flagged = wl.withColumn("_first_id", F.min("entry_id").over(first))
+    firsts = wl.groupBy("list_name", "symbol").agg(F.min("entry_id").alias("_first_id"))
+    flagged = wl.join(firsts, (wl["list_name"] == firsts["list_name"]) & (wl["symbol"] == firsts["symbol"]), "left").select(
+        wl["entry_id"], wl["list_name"], wl["symbol"], firsts["_first_id"])
     sym = F.col("symbol")
     issues = F.array_compact(F.array(
         _has_issue(F.coalesce(sym.rlike(r"^\s*$"), F.lit(True)), "empty"),
