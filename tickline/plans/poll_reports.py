@@ -149,9 +149,10 @@ def watchlist_hygiene(spark: SparkSession, tables: str) -> DataFrame:
     and adaptive execution can split it in the join.
     """
     wl = read_table(spark, tables, "watchlist")
-    firsts = wl.groupBy("list_name", "symbol").agg(F.min("entry_id").alias("_first_id"))
-    flagged = wl.join(firsts, (wl["list_name"] == firsts["list_name"]) & (wl["symbol"] == firsts["symbol"]), "left").select(
-        wl["entry_id"], wl["list_name"], wl["symbol"], firsts["_first_id"])
+    firsts = wl.groupBy(F.col("list_name").alias("_list"), F.col("symbol").alias("_symbol")).agg(
+        F.min("entry_id").alias("_first_id"))
+    same_pair = (F.col("list_name") == F.col("_list")) & (F.col("symbol") == F.col("_symbol"))
+    flagged = wl.join(firsts, same_pair, "left")
     sym = F.col("symbol")
     issues = F.array_compact(F.array(
         _has_issue(F.coalesce(sym.rlike(r"^\s*$"), F.lit(True)), "empty"),
