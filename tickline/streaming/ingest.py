@@ -52,10 +52,12 @@ class IngestOptions:
 def dedup_redelivered(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Drop copies of a record (same topic, partition and offset) with bounded streaming state.
 
-    Copies share their broker timestamp, so state for a record is kept
-    until the watermark (latest timestamp seen minus ``delay``) passes it.
+    Copies share their broker timestamp, so the timestamp joins the key and
+    the state for a record is dropped once the watermark (latest timestamp
+    seen minus ``delay``) passes it.  Records older than the watermark when
+    they arrive are dropped as late.
     """
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return records.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
 
 
 #: Name of the per-batch metrics the consumer reports in its progress.
