@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tickline.plans import storage_jobs, store_reports, stream_jobs, topic_reports
 from tickline.plans.reference_sql import load
 
-ACCEPTED = "WITH {message_checks} SELECT * FROM accepted"
 
 
 @pytest.fixture(scope="module")
