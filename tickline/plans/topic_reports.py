@@ -281,8 +281,9 @@ def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
     )
     wanted = per_batch.where(F.col("s").isNotNull()).select(
         "query_id", "batch_id", F.col("s.partition").alias("partition"), F.col("s.offset").alias("offset"))
-    samples = wanted.join(topic.select("partition", "offset", F.col("value").cast("string").alias("sample")),
-                          ["partition", "offset"]).dropDuplicates(["query_id", "batch_id"])
+    payloads = of_topic(read_table(spark, tables, "tick_topic")).select(
+        "partition", "offset", F.col("value").cast("string").alias("sample"))
+    samples = wanted.join(payloads, ["partition", "offset"]).dropDuplicates(["query_id", "batch_id"])
     batches = commits.select("query_id", "batch_id").distinct()
     out = batches.join(per_batch, ["query_id", "batch_id"], "left").join(
         samples.select("query_id", "batch_id", "sample"), ["query_id", "batch_id"], "left")
