@@ -26,12 +26,14 @@ def spread_for_cores(df: DataFrame) -> DataFrame:
     Parquet splits at row-group boundaries, so a table held in a few large
     files can arrive in a handful of tasks.  Jobs whose per-row work is
     heavy (JSON parsing) then run on a few cores only; a round-robin
-    repartition spreads it.  When the scan already has enough tasks, as on
-    a cluster reading many files, the DataFrame is returned unchanged and
-    no shuffle is added.
+    repartition spreads it.  Only a scan that would keep at most a quarter
+    of the cores busy is spread: the gain is then at least fourfold and the
+    data, at most a quarter of the cores' worth of splits, is small to move.
+    A scan of a large table, with many more tasks than cores, is returned
+    unchanged and no shuffle is added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 4 > cores:
         return df
     return df.repartition(cores)
 
