@@ -255,3 +255,18 @@ def test_live_producer_publishes_one_sweep(spark, scratch):
     q.awaitTermination()
     rows = read_back_messages(spark, f"{scratch}/topic", "quote_ticks").collect()
     assert [(bytes(r.key), r.symbol, r.price, r.time) for r in rows] == [(b"AAA", "AAA", 2.5, datetime(2024, 3, 5, 12))]
+
+
+def test_sql_view_hides_dropped_chunks_and_prunes(spark, scratch):
+    from conftest import formatted_plan
+
+    store = ensure_tick_table(spark, f"{scratch}/s")
+    store.write(spark.createDataFrame(ticks(300), TICK_SCHEMA))
+    store.drop_chunks_before(datetime(2024, 1, 11, tzinfo=UTC))
+    store.as_view("ticks_view")
+    assert spark.sql("SELECT min(chunk) AS c FROM ticks_view").first().c > date(2024, 1, 4) - timedelta(days=7)
+    q = spark.sql("SELECT count(*) FROM ticks_view WHERE chunk = DATE '2024-01-11' AND symbol = 'HOT'")
+    plan = formatted_plan(q)
+    assert "PartitionFilters: [isnotnull(chunk" in plan and "2024-01-11" in plan
+    want = sum(1 for r in ticks(300) if r[1] == "HOT" and datetime(2024, 1, 11) <= r[0] < datetime(2024, 1, 18))
+    assert q.first()[0] == want

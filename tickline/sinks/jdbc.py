@@ -31,6 +31,8 @@ TICK_TABLE_DDL = (
     "volume DOUBLE PRECISION, high DOUBLE PRECISION, low DOUBLE PRECISION, change_52w DOUBLE PRECISION)"
 )
 LEDGER_DDL = "CREATE TABLE {table} (query_id VARCHAR(128) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (query_id, batch_id))"
+#: Index serving "ticks of a symbol, newest first"; not unique, since the table is a bag.
+TICK_INDEX_DDL = "CREATE INDEX {table}_symbol_time ON {table} (symbol, time DESC)"
 
 
 def _connect(spark: SparkSession, url: str, properties: dict[str, str]):
@@ -62,12 +64,17 @@ def _execute(conn, sql: str) -> None:
 
 
 def ensure_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
-                      ddl: str = TICK_TABLE_DDL) -> None:
-    """Create ``table`` if it does not exist; an existing table and its rows are left alone."""
+                      ddl: str = TICK_TABLE_DDL, index_ddl: str | None = None) -> None:
+    """Create ``table`` (and its index) if it does not exist; an existing table and its rows are left alone.
+
+    Failures are raised to the caller.
+    """
     conn = _connect(spark, url, properties or {})
     try:
         if not _table_exists(conn, table):
             _execute(conn, ddl.format(table=table))
+            if index_ddl:
+                _execute(conn, index_ddl.format(table=table))
     finally:
         conn.close()
 

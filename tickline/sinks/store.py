@@ -163,6 +163,14 @@ class TickStore:
         cols = [*STORED_COLUMNS, "batch_id", "commit"] if with_commit else [*STORED_COLUMNS, "batch_id"]
         return df.select(*cols)
 
+    def as_view(self, name: str) -> None:
+        """Register the visible rows as a temporary view for SQL.
+
+        The view reads through the manifest, so hidden and dropped chunks stay
+        out of it, and a ``chunk`` predicate in SQL still prunes folders.
+        """
+        self.read().createOrReplaceTempView(name)
+
     def range_scan(self, start: datetime, end: datetime, symbols: list[str] | None = None,
                    newest_first: bool = True) -> DataFrame:
         """Stored ticks with start <= time < end (and symbol in ``symbols``), newest first.

@@ -144,9 +144,9 @@ def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str,
     ``(query_id, batch_id)``, so a batch replayed after a restart finds
     itself in the ledger and adds nothing.
     """
-    from tickline.sinks.jdbc import atomic_batch_append, ensure_jdbc_table
+    from tickline.sinks.jdbc import TICK_INDEX_DDL, atomic_batch_append, ensure_jdbc_table
 
-    ensure_jdbc_table(records.sparkSession, url, table, properties)
+    ensure_jdbc_table(records.sparkSession, url, table, properties, index_ddl=TICK_INDEX_DDL)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = batch.persist(StorageLevel.MEMORY_AND_DISK)
