@@ -264,7 +264,7 @@ def test_sql_view_hides_dropped_chunks_and_prunes(spark, scratch):
     store.write(spark.createDataFrame(ticks(300), TICK_SCHEMA))
     store.drop_chunks_before(datetime(2024, 1, 11, tzinfo=UTC))
     store.as_view("ticks_view")
-    assert spark.sql("SELECT min(chunk) AS c FROM ticks_view").first().c > date(2024, 1, 4) - timedelta(days=7)
+    assert spark.sql("SELECT min(chunk) AS c FROM ticks_view").first().c == date(2024, 1, 11)
     q = spark.sql("SELECT count(*) FROM ticks_view WHERE chunk = DATE '2024-01-11' AND symbol = 'HOT'")
     plan = formatted_plan(q)
     assert "PartitionFilters: [isnotnull(chunk" in plan and "2024-01-11" in plan
