@@ -270,3 +270,21 @@ def test_sql_view_hides_dropped_chunks_and_prunes(spark, scratch):
     assert "PartitionFilters: [isnotnull(chunk" in plan and "2024-01-11" in plan
     want = sum(1 for r in ticks(300) if r[1] == "HOT" and datetime(2024, 1, 11) <= r[0] < datetime(2024, 1, 18))
     assert q.first()[0] == want
+
+
+def test_compaction_hides_micro_batches_by_range(spark, scratch):
+    store = ensure_tick_table(spark, f"{scratch}/s")
+    data = ticks(240)
+    token = "0123456789ab"
+    for b in range(6):
+        store.write(spark.createDataFrame(data[b::6], TICK_SCHEMA), commit=f"{token}-{b:012d}")
+    before = rows_of(store.read().select("time", "symbol", "price", "volume", "high", "low", "change_52w"))
+    store.compact(date(2024, 1, 15))
+    assert len(store.manifest.hidden_parts) == 0
+    assert len(store.manifest.hidden_batches) <= 2 * 1
+    assert rows_of(store.read().select("time", "symbol", "price", "volume", "high", "low", "change_52w")) == before
+    late = [(datetime(2024, 1, 2, 12), "LATE", 1.0, 1.0, None, 1.0, 0.0)]
+    store.write(spark.createDataFrame(late, TICK_SCHEMA), commit=f"{token}-{6:012d}")
+    assert store.read().where(F.col("symbol") == "LATE").count() == 1
+    store.write(spark.createDataFrame(data[0::6], TICK_SCHEMA), commit=f"{token}-{0:012d}")
+    assert store.read().count() == sum(before.values()) + 1

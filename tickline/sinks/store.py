@@ -25,6 +25,7 @@ never deleted by this module.  A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timedelta, timezone
@@ -38,6 +39,10 @@ from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sinks import fs
 
 META_DIR = "_tickstore"
+#: Digits of the batch id in a micro-batch commit name ``<token>-<batch id>``.
+BATCH_DIGITS = 12
+STREAM_COMMIT = re.compile(r"^([0-9a-f]{12})-(\d{%d})$" % BATCH_DIGITS)
+
 #: Upper bound on rows per stored file; a task with more rows writes several
 #: files, whose names still sort in storage order.
 MAX_ROWS_PER_FILE = 4_000_000
@@ -74,6 +79,7 @@ class Manifest:
     retain_after: str | None = None
     hidden_commits: list[str] = field(default_factory=list)
     hidden_parts: list[str] = field(default_factory=list)
+    hidden_batches: list[list[str]] = field(default_factory=list)
 
 
 def chunk_date(d: date, days: int = DEFAULT_CHUNK_DAYS) -> date:
@@ -154,6 +160,12 @@ class TickStore:
         if m.hidden_parts:
             part = F.concat(F.col("chunk").cast("string"), F.lit("/"), F.col("commit"))
             keep = keep & ~part.isin(m.hidden_parts)
+        for chunk, token, last in m.hidden_batches:
+            prefix = f"{token}-"
+            batch = F.substring(F.col("commit"), len(prefix) + 1, BATCH_DIGITS)
+            replaced = ((F.col("chunk") == F.lit(date.fromisoformat(chunk))) & F.col("commit").startswith(prefix)
+                        & (F.length("commit") == len(prefix) + BATCH_DIGITS) & (batch <= F.lit(last)))
+            keep = keep & ~replaced
         return keep
 
     def read(self, with_commit: bool = False) -> DataFrame:
@@ -264,13 +276,36 @@ class TickStore:
         name = f"compact-{uuid.uuid4().hex[:12]}"
         self._commit_manifest(hidden_commits=[*self.manifest.hidden_commits, name])
         self.write(rows.drop("commit", "chunk"), commit=name)
+        parts, ranges = _hidden_entries(replaced)
         self._commit_manifest(
             hidden_commits=[c for c in self.manifest.hidden_commits if c != name],
-            hidden_parts=[*self.manifest.hidden_parts, *replaced],
+            hidden_parts=[*self.manifest.hidden_parts, *parts],
+            hidden_batches=[*self.manifest.hidden_batches, *ranges],
         )
         return sorted({date.fromisoformat(p.split("/")[0]) for p in replaced})
 
 
+def _hidden_entries(replaced: list[str]) -> tuple[list[str], list[list[str]]]:
+    """Manifest entries hiding replaced (chunk, commit) folders.
+
+    Micro-batch commits (``<token>-<batch id>``) of one binding in one chunk
+    collapse into a single "batches up to N" entry, so the manifest grows
+    with chunks and bindings, not with micro-batches; a later batch of the
+    same binding (a late tick) stays visible.  Other commits are listed.
+    """
+    parts: list[str] = []
+    last: dict[tuple[str, str], str] = {}
+    for p in replaced:
+        chunk, commit = p.split("/", 1)
+        m = STREAM_COMMIT.match(commit)
+        if m:
+            key = (chunk, m.group(1))
+            last[key] = max(last.get(key, m.group(2)), m.group(2))
+        else:
+            parts.append(p)
+    return parts, [[c, t, b] for (c, t), b in sorted(last.items())]
+
+
 def ensure_tick_table(spark: SparkSession, path: str, chunk_days: int = DEFAULT_CHUNK_DAYS) -> TickStore:
     """Open the store at ``path``, creating it empty if absent.
 

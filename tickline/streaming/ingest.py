@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickline.operators.messages import RECORD_KEY, validate_ticks, with_reject_reason
 from tickline.schema import TICK_COLUMNS
-from tickline.sinks.store import TickStore
+from tickline.sinks.store import BATCH_DIGITS, TickStore
 
 #: Default watermark delay for dropping redelivered records.
 DEFAULT_DEDUP_DELAY = "1 hour"
@@ -81,8 +81,8 @@ def observed(checked: DataFrame) -> DataFrame:
 
 
 def batch_commit(token: str, batch_id: int) -> str:
-    """Commit name of one micro-batch of one store binding."""
-    return f"{token}-{batch_id:012d}"
+    """Commit name of one micro-batch of one store binding: the binding token and the zero-padded batch id."""
+    return f"{token}-{batch_id:0{BATCH_DIGITS}d}"
 
 
 def make_batch_sink(store: TickStore, token: str, opts: IngestOptions) -> Callable[[DataFrame, int], None]:
