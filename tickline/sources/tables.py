@@ -32,8 +32,13 @@ def spread_for_cores(df: DataFrame) -> DataFrame:
     A scan of a large table, with many more tasks than cores, is returned
     unchanged and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 > cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without an RDD view of the plan (Spark Connect) keep the scan as it is
+        return df
+    if tasks * 4 > cores:
         return df
     return df.repartition(cores)
 
