@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.functions.timefn import seconds_between, utc_date
+from tickline.functions.timefn import MICROS_PER_HOUR, seconds_between, utc_date
 from tickline.operators.sequences import consecutive_pairs, equal_value_runs
 from tickline.sources.provider import TableQuoteProvider, active_symbols
 from tickline.sources.tables import read_table
@@ -86,7 +86,7 @@ def poll_gap_report(spark: SparkSession, tables: str, threshold: timedelta = tim
     gaps = pairs.where(seconds_between("next_time", "observed_at") > F.lit(threshold.total_seconds())).select(
         "symbol", F.col("observed_at").alias("gap_start"), F.col("next_time").alias("gap_end")
     )
-    hour = 3_600_000_000
+    hour = MICROS_PER_HOUR
     spread = gaps.withColumn(
         "_h", F.explode(F.sequence(F.floor(F.unix_micros("gap_start") / hour), F.floor(F.unix_micros("gap_end") / hour)))
     )

@@ -28,6 +28,7 @@ from tickline.operators.messages import (
 )
 from tickline.operators.ranges import records_in_batches
 from tickline.schema import CHANGE_52W_FIELDS, CHANGE_52W_KEYS, TICK_COLUMNS, TICK_TOPIC
+from tickline.sinks.store import instant_date
 from tickline.sources.tables import read_table, spread_for_cores
 
 #: Start of the live period of the sample data: chunks ending by then were closed before live ingest.
@@ -353,7 +354,7 @@ def reopened_chunks(spark: SparkSession, tables: str, closed_before: datetime =
     chunk: late_ticks (distinct records), symbols, first and last arrival,
     and stored_rows already held there (0 when none).
     """
-    limit = closed_before.astimezone(timezone.utc).date() - timedelta(days=7)
+    limit = instant_date(closed_before) - timedelta(days=7)
     ticks = accepted_ticks(_topic(spark, tables)).withColumn("chunk", chunk_of("time"))
     late = ticks.where(F.col("chunk") <= F.lit(limit)).groupBy("chunk").agg(
         F.count(F.lit(1)).alias("late_ticks"),
