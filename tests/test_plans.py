@@ -47,3 +47,17 @@ def test_range_scan_prunes_chunks_and_pushes_filters(spark, small_tables):
 def test_topic_scan_reads_only_needed_columns(spark, small_tables):
     plan = formatted_plan(topic_reports.latest_quote_board(spark, small_tables))
     assert "ReadSchema: struct<topic:string,value:binary>" in plan
+
+
+@pytest.mark.parametrize("name", ["active_watchlist", "watchlist_hygiene", "quote_snapshot"])
+def test_watchlist_jobs_never_read_notes(spark, small_tables, name):
+    plan = formatted_plan(JOBS[name](spark, small_tables))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and not [s for s in schemas if "note" in s]
+
+
+@pytest.mark.parametrize("name", ["daily_last_quote", "price_bars", "symbol_coverage", "interval_volume", "latest_ticks"])
+def test_store_reports_read_only_tick_columns(spark, small_tables, name):
+    plan = formatted_plan(JOBS[name](spark, small_tables))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and not [s for s in schemas if "batch_id" in s]
