@@ -50,11 +50,16 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for these jobs: one per core the session has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def subscribe_ticks(spark: SparkSession, tables: str, topic: str = TICK_TOPIC) -> DataFrame:
     """Stream one topic's raw records from the earliest offset, each record once, bytes untouched."""
     work = run_folder(spark, "subscribe")
     stream = distinct_record_stream(_topic_stream(spark, tables, topic)).select("partition", "offset", "key", "value", "timestamp")
-    _run(start_file_sink(stream, f"{work}/out", f"{work}/checkpoint"))
+    _run(start_file_sink(stream, f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -62,21 +67,21 @@ def stream_dedup_redelivered(spark: SparkSession, tables: str) -> DataFrame:
     """Stream every topic's records, dropping connector re-deliveries across micro-batches."""
     work = run_folder(spark, "stream-dedup")
     stream = distinct_record_stream(_topic_stream(spark, tables, None)).select(*RECORD_COLUMNS)
-    _run(start_file_sink(stream, f"{work}/out", f"{work}/checkpoint"))
+    _run(start_file_sink(stream, f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_latest_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Continuously maintained latest quote per symbol; the newest snapshot after the stream."""
     work = run_folder(spark, "stream-latest")
-    _run(start_snapshot_sink(latest_quotes(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint"))
+    _run(start_snapshot_sink(latest_quotes(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return read_latest_snapshot(spark, f"{work}/out")
 
 
 def stream_reject_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running accepted and rejected record counts per topic and reason."""
     work = run_folder(spark, "stream-rejects")
-    _run(start_snapshot_sink(reject_counts(_topic_stream(spark, tables, None)), f"{work}/out", f"{work}/checkpoint"))
+    _run(start_snapshot_sink(reject_counts(_topic_stream(spark, tables, None)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return read_latest_snapshot(spark, f"{work}/out")
 
 
@@ -84,21 +89,21 @@ def stream_late_tick_alerts(spark: SparkSession, tables: str, threshold: timedel
     """Alert once per accepted tick arriving more than ``threshold`` late, also across a restart."""
     work = run_folder(spark, "stream-late")
     for _ in range(2):
-        _run(start_file_sink(late_alerts(_topic_stream(spark, tables), threshold), f"{work}/out", f"{work}/checkpoint"))
+        _run(start_file_sink(late_alerts(_topic_stream(spark, tables), threshold), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_price_bars_watermarked(spark: SparkSession, tables: str) -> DataFrame:
     """Five-minute price bars emitted as the event-time watermark closes each bucket; late ticks dropped."""
     work = run_folder(spark, "stream-bars")
-    _run(start_file_sink(price_bars_watermarked(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint"))
+    _run(start_file_sink(price_bars_watermarked(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_daily_close(spark: SparkSession, tables: str) -> DataFrame:
     """Daily close per symbol from the topic stream, emitted once the watermark closes each UTC day."""
     work = run_folder(spark, "stream-close")
-    _run(start_file_sink(daily_close_watermarked(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint"))
+    _run(start_file_sink(daily_close_watermarked(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -110,14 +115,14 @@ def _store_with_history(spark: SparkSession, tables: str, purpose: str) -> tuple
     return store, work
 
 
-def _quarantine_opts(work: str, **kw) -> IngestOptions:
-    return IngestOptions(mode="quarantine", quarantine_path=f"{work}/quarantine", **kw)
+def _quarantine_opts(spark: SparkSession, work: str, **kw) -> IngestOptions:
+    return IngestOptions(mode="quarantine", quarantine_path=f"{work}/quarantine", state_partitions=_cores(spark), **kw)
 
 
 def ingest_ticks_to_store(spark: SparkSession, tables: str) -> DataFrame:
     """Consumer job: stream the topic into the store holding the earlier ticks, quarantining rejects."""
     store, work = _store_with_history(spark, tables, "ingest")
-    _run(start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(work)))
+    _run(start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(spark, work)))
     return store.read().select(*STORED_COLUMNS, "batch_id")
 
 
@@ -125,7 +130,7 @@ def ingest_quarantine_output(spark: SparkSession, tables: str) -> DataFrame:
     """The consumer's quarantine side output: every rejected record with its raw bytes and reason."""
     work = run_folder(spark, "quarantine")
     store = ensure_tick_table(spark, f"{work}/store")
-    _run(start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(work)))
+    _run(start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(spark, work)))
     return read_quarantine(spark, f"{work}/quarantine")
 
 
@@ -135,7 +140,7 @@ def ingest_fail_fast(spark: SparkSession, tables: str) -> DataFrame:
     Returns the store afterwards, which still holds exactly the earlier ticks.
     """
     store, work = _store_with_history(spark, tables, "fail-fast")
-    query = start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", IngestOptions(mode="fail"))
+    query = start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", IngestOptions(mode="fail", state_partitions=_cores(spark)))
     try:
         query.awaitTermination()
     except StreamingQueryException as exc:
@@ -158,7 +163,7 @@ def ingest_restart_exactly_once(spark: SparkSession, tables: str) -> DataFrame:
             pending["crashes"] -= 1
             raise SimulatedCrash(f"stopped after writing batch {batch_id}")
 
-    first = start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(work, after_write=crash_once))
+    first = start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(spark, work, after_write=crash_once))
     try:
         first.awaitTermination()
     except StreamingQueryException as exc:
@@ -166,7 +171,7 @@ def ingest_restart_exactly_once(spark: SparkSession, tables: str) -> DataFrame:
             raise
     if pending["crashes"]:
         raise RuntimeError("the consumer finished without reaching the simulated crash")
-    _run(start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(work)))
+    _run(start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(spark, work)))
     return store.read().select(*STORED_COLUMNS)
 
 
@@ -175,7 +180,7 @@ def refuse_foreign_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
     store, work = _store_with_history(spark, tables, "foreign")
     store.bind(f"{work}/checkpoint-a")
     try:
-        start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint-b", _quarantine_opts(work))
+        start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint-b", _quarantine_opts(spark, work))
     except ForeignCheckpointError:
         return store.read().select(*STORED_COLUMNS)
     raise RuntimeError("a consumer with a foreign checkpoint was allowed to start")
@@ -186,7 +191,7 @@ def ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     work = run_folder(spark, "ingest-stream")
     publish_ticks_job(read_table(spark, tables, "tick_store"), f"{work}/topic")
     store = ensure_tick_table(spark, f"{work}/store")
-    _run(start_ingest(subscribe(spark, f"{work}/topic"), store, f"{work}/checkpoint", IngestOptions(mode="fail")))
+    _run(start_ingest(subscribe(spark, f"{work}/topic"), store, f"{work}/checkpoint", IngestOptions(mode="fail", state_partitions=_cores(spark))))
     return store.read().select(*STORED_COLUMNS)
 
 
@@ -194,7 +199,7 @@ def stream_consumer_progress(spark: SparkSession, tables: str) -> DataFrame:
     """Per micro-batch progress of the consumer: input rows, rates, duration and offsets reached."""
     work = run_folder(spark, "progress")
     store = ensure_tick_table(spark, f"{work}/store")
-    query = start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(work))
+    query = start_ingest(_topic_stream(spark, tables), store, f"{work}/checkpoint", _quarantine_opts(spark, work))
     query.awaitTermination()
     return spark.createDataFrame(progress_rows(query), PROGRESS_SCHEMA)
 
@@ -213,7 +218,8 @@ def quote_poll_stream(spark: SparkSession, tables: str) -> DataFrame:
         answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
     _run(start_sweep_stream(_polls_stream(spark, tables), responses(spark, tables),
-                            read_table(spark, tables, "watchlist"), f"{work}/checkpoint", write_answers))
+                            read_table(spark, tables, "watchlist"), f"{work}/checkpoint", write_answers,
+                            partitions=_cores(spark)))
     return spark.read.parquet(out).drop("batch")
 
 
@@ -221,7 +227,8 @@ def produce_quote_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Producer job: sweep the watchlist, drop failures, publish keyed JSON ticks; the topic read back."""
     work = run_folder(spark, "producer")
     _run(start_producer(_polls_stream(spark, tables), responses(spark, tables),
-                        read_table(spark, tables, "watchlist"), f"{work}/topic", f"{work}/checkpoint"))
+                        read_table(spark, tables, "watchlist"), f"{work}/topic", f"{work}/checkpoint",
+                        partitions=_cores(spark)))
     return read_back_messages(spark, f"{work}/topic", TICK_TOPIC)
 
 
@@ -231,6 +238,7 @@ def poll_to_store_service(spark: SparkSession, tables: str) -> DataFrame:
     svc = start_service(
         spark, _polls_stream(spark, tables), responses(spark, tables), read_table(spark, tables, "watchlist"),
         store_path=f"{work}/store", topic_path=f"{work}/topic", work=work, quarantine_path=f"{work}/quarantine",
+        partitions=_cores(spark),
     )
     try:
         svc.drain()

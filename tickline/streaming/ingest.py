@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.operators.messages import RECORD_KEY, validate_ticks, with_reject_reason
 from tickline.schema import TICK_COLUMNS
 from tickline.sinks.store import BATCH_DIGITS, TickStore
+from tickline.streaming.conf import state_partitions
 
 #: Default watermark delay for dropping redelivered records.
 DEFAULT_DEDUP_DELAY = "1 hour"
@@ -47,6 +48,7 @@ class IngestOptions:
     trigger: dict | None = None
     query_name: str | None = None
     after_write: Callable[[int], None] | None = None
+    state_partitions: int | None = None
 
 
 def dedup_redelivered(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
@@ -127,7 +129,8 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
     if opts.query_name:
         writer = writer.queryName(opts.query_name)
     writer = writer.trigger(**(opts.trigger or {"availableNow": True}))
-    return writer.start()
+    with state_partitions(records.sparkSession, opts.state_partitions):
+        return writer.start()
 
 
 def read_quarantine(store_spark, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tickline.functions.codec import encode_value
 from tickline.operators.sweeps import active_per_sweep, day_bounds, sweep_instants
 from tickline.schema import TICK_COLUMNS, TICK_TOPIC
 from tickline.sinks.topic import publish
+from tickline.streaming.conf import state_partitions
 from tickline.sources.provider import CallableQuoteProvider, TableQuoteProvider, active_symbols
 
 #: Watermark delay within which a sweep id seen again is ignored.
@@ -64,7 +65,7 @@ def answers_to_messages(answers: DataFrame) -> DataFrame:
 
 def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame, checkpoint: str,
                        handle: Callable[[DataFrame, int], None], trigger: dict | None = None,
-                       name: str | None = None) -> StreamingQuery:
+                       name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Run ``handle(answers, batch_id)`` for the sweeps of each micro-batch."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         answers = sweep_answers(batch, responses, watchlist)
@@ -74,18 +75,20 @@ def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist:
     w = new_sweeps(polls_stream).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    with state_partitions(polls_stream.sparkSession, partitions):
+        return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_producer(polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame, topic_target: str,
                    checkpoint: str, topic: str = TICK_TOPIC, format: str = "parquet",
-                   trigger: dict | None = None, sequence_base: int = 0, name: str | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, sequence_base: int = 0, name: str | None = None,
+                   partitions: int | None = None) -> StreamingQuery:
     """Start the producer; offline, each micro-batch publishes under its own write sequence."""
 
     def publish_batch(answers: DataFrame, batch_id: int) -> None:
         publish(answers_to_messages(answers), topic_target, topic, format=format, sequence=sequence_base + batch_id)
 
-    return start_sweep_stream(polls_stream, responses, watchlist, checkpoint, publish_batch, trigger, name)
+    return start_sweep_stream(polls_stream, responses, watchlist, checkpoint, publish_batch, trigger, name, partitions)
 
 
 def start_live_producer(spark: SparkSession, watchlist: DataFrame, provider: CallableQuoteProvider, topic_target: str,

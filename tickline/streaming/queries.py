@@ -26,22 +26,24 @@ from tickline.functions.timefn import chunk_of, seconds_between, utc_date
 from tickline.operators.messages import RECORD_KEY, with_reject_reason
 from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sinks import fs
+from tickline.streaming.conf import state_partitions
 from tickline.streaming.ingest import DEFAULT_DEDUP_DELAY, dedup_redelivered
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append a stream's rows to Parquet files at ``path``, exactly once per micro-batch."""
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         w = w.queryName(name)
-    return w.trigger(**(trigger or AVAILABLE_NOW)).start()
+    with state_partitions(df.sparkSession, partitions):
+        return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def start_snapshot_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                        name: str | None = None) -> StreamingQuery:
+                        name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write the full result of a running aggregate after every micro-batch (complete mode)."""
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +52,8 @@ def start_snapshot_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict
     w = df.writeStream.outputMode("complete").foreachBatch(write_snapshot).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return w.trigger(**(trigger or AVAILABLE_NOW)).start()
+    with state_partitions(df.sparkSession, partitions):
+        return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -56,15 +56,17 @@ class Service:
 
 def start_service(spark: SparkSession, polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame,
                   store_path: str, topic_path: str, work: str, quarantine_path: str,
-                  producer_trigger: dict | None = None, consumer_trigger: dict | None = None) -> Service:
+                  producer_trigger: dict | None = None, consumer_trigger: dict | None = None,
+                  partitions: int | None = None) -> Service:
     """Set up the store, start producer and consumer, and return both handles."""
     store = ensure_tick_table(spark, store_path)
     fs.mkdirs(spark, topic_path)
     producer = start_producer(polls_stream, responses, watchlist, topic_path, f"{work}/producer-checkpoint",
-                              trigger=producer_trigger, name=f"producer-{uuid.uuid4().hex[:8]}")
+                              trigger=producer_trigger, name=f"producer-{uuid.uuid4().hex[:8]}", partitions=partitions)
     records = subscribe(spark, topic_path, TICK_TOPIC)
     consumer = start_ingest(records, store, f"{work}/consumer-checkpoint", IngestOptions(
         mode="quarantine", quarantine_path=quarantine_path,
         trigger=consumer_trigger or {"processingTime": "1 second"}, query_name=f"consumer-{uuid.uuid4().hex[:8]}",
+        state_partitions=partitions,
     ))
     return Service(store, producer, consumer)
