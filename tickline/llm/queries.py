@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.quality import rate_quality
+from tickline.llm.tokens import read_tokenizer
 from tickline.sources.tables import read_table
 
 
@@ -18,3 +22,15 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return rate_quality(documents, trusted_documents(spark, root)).drop("text")
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens, with a checksum of its ids."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = tokenized_pieces(documents, default_tokenizer())
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
