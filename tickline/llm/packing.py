@@ -214,7 +214,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capaci
                 )
 
     folder = run_folder(spark, "pieces")
-    docs.mapInArrow(cut, schema).write.parquet(folder)
+    docs.mapInArrow(cut, schema).write.option("compression", "zstd").parquet(folder)
     return spark.read.parquet(folder)
 
 
