@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.quality import rate_quality
+from tickline.llm.repeats import remove_repeats
 from tickline.llm.tokens import read_tokenizer
 from tickline.sources.tables import read_table
 
@@ -34,3 +35,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     pieces = tokenized_pieces(documents, default_tokenizer())
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document as repeated passages, with a digest of the words kept."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
