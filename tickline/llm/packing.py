@@ -200,7 +200,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capaci
                 some = batch.slice(begin, 256)
                 rows = []
                 for row, content in enumerate(some.column(text).to_pylist()):
-                    ids = np.array([*encode(shared.value, content), end_id], dtype="<u4")
+                    ids = np.append(encode(shared.value, content), end_id).astype("<u4")
                     first = (len(ids) - 1) % capacity + 1
                     for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                         length = capacity if piece else first

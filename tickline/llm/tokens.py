@@ -11,6 +11,7 @@ import json
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 #: How byte-level BPE splits text before merging.
@@ -51,6 +52,6 @@ def encoder(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(tokenizer: str, text: str | None) -> list[int]:
+def encode(tokenizer: str, text: str | None) -> np.ndarray:
     """Token ids of a text; a null text has none.  Names of special tokens in the text become those tokens."""
-    return encoder(tokenizer).encode(text or "", allowed_special="all")
+    return encoder(tokenizer).encode_to_numpy(text or "", allowed_special="all")
