@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.llm.decontaminate import build_index, find_passages
 from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.quality import rate_quality
 from tickline.llm.repeats import remove_repeats
@@ -41,3 +42,17 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document as repeated passages, with a digest of the words kept."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    index = build_index(read_table(spark, root, "documents").select("doc_id", "text"))
+    found = find_passages(index, read_table(spark, root, "benchmark"))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
