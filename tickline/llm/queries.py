@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.decontaminate import build_index, find_passages
+from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.quality import rate_quality
 from tickline.llm.repeats import remove_repeats
@@ -56,3 +57,9 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document: three-word shingles, 85 per cent in common."""
+    groups = near_duplicate_groups(read_table(spark, root, "documents"), shingle=3, percent=85)
+    return groups.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
