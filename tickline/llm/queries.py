@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickline.llm.decontaminate import build_index, find_passages
 from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, tokenized_pieces
+from tickline.llm.personal_data import KINDS, find_personal_data
 from tickline.llm.quality import rate_quality
 from tickline.llm.repeats import remove_repeats
 from tickline.llm.tokens import read_tokenizer
@@ -63,3 +64,12 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document: three-word shingles, 85 per cent in common."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), shingle=3, percent=85)
     return groups.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in every document, and how many the strict patterns find of each kind."""
+    found = find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    base = F.filter("spans", lambda s: s["base"])
+    number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
