@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.decontaminate import build_index, find_passages
+from tickline.llm.languages import identify_languages, learn_languages
 from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.personal_data import KINDS, find_personal_data
@@ -73,3 +74,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["base"])
     number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    documents = read_table(spark, root, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = learn_languages(documents.where(~F.col("held_out")))
+    return identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text", "languages")
