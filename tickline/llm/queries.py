@@ -11,6 +11,7 @@ from tickline.llm.decontaminate import build_index, find_passages
 from tickline.llm.languages import identify_languages, learn_languages
 from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, tokenized_pieces
+from tickline.llm.page_text import main_text
 from tickline.llm.personal_data import KINDS, find_personal_data
 from tickline.llm.quality import rate_quality
 from tickline.llm.repeats import remove_repeats
@@ -82,3 +83,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     model = learn_languages(documents.where(~F.col("held_out")))
     return identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text", "languages")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
