@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm.decontaminate import build_index, find_passages
 from tickline.llm.languages import identify_languages, learn_languages
+from tickline.llm.licenses import find_licenses
 from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.page_text import main_text
@@ -89,3 +90,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document states, and its licence sentences."""
+    return find_licenses(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
