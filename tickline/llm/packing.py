@@ -223,7 +223,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     Needs the columns ``length``, ``part`` and ``nth`` of :func:`tokenized_pieces`
     and drops the last two.  Columns that are not needed should be left out
-    before, as large inputs are shuffled by ``part``.
+    before, as large inputs are shuffled here.
     """
     counts = pieces.groupBy("part", "length").agg((F.max("nth") + 1).alias("n"))
     totals = np.zeros(capacity + 1, np.int64)
@@ -231,14 +231,13 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         totals[row.length] = row.n
     plan = pieces.sparkSession.sparkContext.broadcast(plan_packing(totals, capacity))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
-    ahead = ahead.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("length", "ahead"))).alias("_ahead"))
+    ahead = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_ahead"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def locate(length: pd.Series, nth: pd.Series) -> pd.DataFrame:
         sequence, offset = plan.value.locate(length.to_numpy(), nth.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    pieces = pieces.drop("sequence_id", "offset").join(ahead, "part")
-    pieces = pieces.withColumn("_place", locate("length", F.col("nth") + F.col("_ahead")[F.col("length")]))
+    pieces = pieces.drop("sequence_id", "offset").join(ahead, ["part", "length"])
+    pieces = pieces.withColumn("_place", locate("length", F.col("nth") + F.col("_ahead")))
     return pieces.select("*", "_place.*").drop("part", "nth", "_ahead", "_place")
