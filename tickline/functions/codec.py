@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickline.schema import CHANGE_52W_KEYS, MESSAGE_PARSE_SCHEMA
+from tickline.schema import MESSAGE_PARSE_SCHEMA
 
 #: ``to_json`` options for messages: microsecond UTC timestamps with an
 #: offset, and nulls written out rather than dropped.
@@ -39,8 +39,13 @@ def encode_value(time: Column, symbol: Column, price: Column, volume: Column, hi
 
 
 def parse_message(value: Column) -> Column:
-    """Parse message bytes against the fixed message schema (a struct column)."""
-    return F.from_json(value.cast("string"), MESSAGE_PARSE_SCHEMA)
+    """Parse message bytes against the fixed message schema, as the only element of an array.
+
+    In brackets, text after a complete object makes a second element or an
+    error, so it is noticed; a single object gives exactly one element.
+    """
+    listed = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    return F.from_json(listed, f"array<struct<{MESSAGE_PARSE_SCHEMA}>>", {"allowSingleQuotes": "false"})
 
 
 def variant_string(v: Column) -> Column:
@@ -59,19 +64,9 @@ def is_braced(text: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def is_json_object(braced: Column, parsed: Column, text: Column) -> Column:
+def is_json_object(braced: Column, parsed: Column) -> Column:
     """True when the text was exactly one JSON object.
 
-    ``braced`` is ``is_braced`` of the text and ``parsed`` its
-    ``parse_message``.  ``from_json`` sets ``_corrupt_record`` both for
-    text that is not an object and for an object with a field of the wrong
-    type (it then keeps the other fields).  Only when it set it and kept no
-    field at all is the text looked at again, with ``json_object_keys``,
-    which is null unless the text is one JSON object; that second look is
-    needed for a rare row only, so it is evaluated for that row only.
+    ``braced`` is ``is_braced`` of the text and ``parsed`` its ``parse_message``.
     """
-    fields = [parsed[k] for k in ["symbol", "timestamp", "price", "volume", "high", "low", *CHANGE_52W_KEYS]]
-    any_field = F.greatest(*[f.isNotNull() for f in fields])
-    gave_up = parsed["_corrupt_record"].isNotNull() & ~any_field
-    still_object = F.when(gave_up, F.json_object_keys(text).isNotNull()).otherwise(F.lit(True))
-    return braced & parsed.isNotNull() & still_object
+    return braced & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()

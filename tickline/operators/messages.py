@@ -44,9 +44,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
     A landing connector may deliver a record twice; the copies are identical,
     so any one of them stands for the record.  Payloads that are equal but
-    sit at different offsets are separate sends and are all kept.
+    sit at different offsets are separate sends and are all kept.  Whole rows
+    are compared, which Spark does by hashing alone, without sorting.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def of_topic(records: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
@@ -76,8 +77,8 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     once = F.struct(parse_message(F.col("value")).alias(_MSG), is_braced(text).alias(_BRACED))
     parsed = records.select("*", F.inline(F.array(once)))
-    msg = F.col(_MSG)
-    obj = is_json_object(F.col(_BRACED), msg, text)
+    msg = F.get(_MSG, F.lit(0))
+    obj = F.coalesce(is_json_object(F.col(_BRACED), F.col(_MSG)), F.lit(False))
 
     def field(c: Column, name: str) -> Column:
         return F.when(obj, c).alias(name)

@@ -19,6 +19,10 @@ from tickline.functions.timefn import utc_date
 from tickline.sources.provider import is_active
 
 
+#: A day's watchlist is dealt by symbol into so many shares, each joined on its own.
+DAY_SHARES = 8
+
+
 def sweep_instants(responses: DataFrame) -> DataFrame:
     """Each sweep (poll_id) with its instant: the earliest ``observed_at`` of its responses."""
     return responses.groupBy("poll_id").agg(F.min("observed_at").alias("instant"))
@@ -35,9 +39,11 @@ def active_per_sweep(sweeps: DataFrame, watchlist: DataFrame, first_day: date, l
     spread = watchlist.select("symbol", "added_at", "removed_at", start.alias("_s"), end.alias("_e")).where(
         F.col("_s") <= F.col("_e")
     )
-    calendar = spread.select("symbol", "added_at", "removed_at", F.explode(F.sequence("_s", "_e")).alias("_day"))
-    dated = sweeps.select("poll_id", "instant", utc_date("instant").alias("_day"))
-    joined = dated.join(calendar, "_day").where(is_active(F.col("instant")))
+    share = F.pmod(F.hash("symbol"), F.lit(DAY_SHARES)).alias("_share")
+    calendar = spread.select("symbol", "added_at", "removed_at", share, F.explode(F.sequence("_s", "_e")).alias("_day"))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(DAY_SHARES - 1))).alias("_share")
+    dated = sweeps.select("poll_id", "instant", utc_date("instant").alias("_day"), shares)
+    joined = dated.join(calendar, ["_day", "_share"]).where(is_active(F.col("instant")))
     return joined.select("poll_id", "symbol").distinct()
 
 

@@ -156,14 +156,9 @@ def watchlist_hygiene(spark: SparkSession, tables: str) -> DataFrame:
     sym = F.col("symbol")
     issues = F.array_compact(F.array(
         _has_issue(F.coalesce(sym.rlike(r"^\s*$"), F.lit(True)), "empty"),
-        _has_issue(F.coalesce(sym.rlike(r"[a-z]"), F.lit(False)), "lower_case"),
+        _has_issue(F.coalesce(sym.rlike(r"\p{Ll}"), F.lit(False)), "lower_case"),
         _has_issue(F.coalesce(sym.rlike(r"^\s|\s$"), F.lit(False)), "padded"),
         _has_issue(F.coalesce(F.col("entry_id") > F.col("_first_id"), F.lit(False)), "repeated"),
     ))
     out = flagged.select("entry_id", "list_name", "symbol", F.array_sort(issues).alias("issues"))
     return out.where(F.size("issues") > 0)
-
-
-def daily_poll_counts(polls: DataFrame) -> DataFrame:
-    """Successful responses per symbol and UTC day."""
-    return succeeded(polls).groupBy("symbol", utc_date("observed_at").alias("day")).count()

@@ -11,8 +11,6 @@ raw ticks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,7 +111,7 @@ def sanity_violation(c: dict[str, Column] | None = None) -> Column:
         .when(non_finite, F.lit("non_finite"))
         .when(F.coalesce(price < 0, F.lit(False)) | F.coalesce(volume < 0, F.lit(False)), F.lit("negative"))
         .when(F.coalesce(high < low, F.lit(False)), F.lit("high_below_low"))
-        .when(F.coalesce((price < low) | (price > high), F.lit(False)), F.lit("price_outside_range"))
+        .when(price.isNotNull() & high.isNotNull() & low.isNotNull() & ((price < low) | (price > high)), F.lit("price_outside_range"))
     )
 
 
@@ -168,16 +166,6 @@ def top_symbols(ticks: DataFrame, k: int) -> list[str]:
     return [r["symbol"] for r in rows]
 
 
-def utc(year: int, month: int, day: int) -> datetime:
-    """Midnight UTC of a date, as an aware datetime."""
-    return datetime(year, month, day, tzinfo=timezone.utc)
-
-
-def select_symbols(ticks: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """Ticks whose symbol is exactly one of ``symbols``."""
-    return ticks.where(F.col("symbol").isin(list(symbols)))
-
-
 def chunk_skew_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per storage chunk of the stored ticks: rows, distinct symbols, the hottest symbol and its share.
 

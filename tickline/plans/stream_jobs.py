@@ -13,9 +13,9 @@ from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickline.operators.messages import TickValidationError
-from tickline.plans.poll_reports import responses
 from tickline.plans.storage_jobs import publish_ticks_job, read_back_messages
 from tickline.schema import TICK_TOPIC
 from tickline.session import run_folder
@@ -27,15 +27,16 @@ from tickline.streaming.producer import start_producer, start_sweep_stream
 from tickline.streaming.queries import (
     PROGRESS_SCHEMA,
     daily_close_watermarked,
-    distinct_record_stream,
     late_alerts,
     latest_quotes,
+    newest_quotes,
     price_bars_watermarked,
     progress_rows,
-    read_latest_snapshot,
-    reject_counts,
+    read_batches,
+    reason_counts,
+    record_reasons,
+    start_batch_sink,
     start_file_sink,
-    start_snapshot_sink,
 )
 from tickline.streaming.service import start_service
 
@@ -58,39 +59,42 @@ def _cores(spark: SparkSession) -> int:
 def subscribe_ticks(spark: SparkSession, tables: str, topic: str = TICK_TOPIC) -> DataFrame:
     """Stream one topic's raw records from the earliest offset, each record once, bytes untouched."""
     work = run_folder(spark, "subscribe")
-    stream = distinct_record_stream(_topic_stream(spark, tables, topic)).select("partition", "offset", "key", "value", "timestamp")
-    _run(start_file_sink(stream, f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
-    return spark.read.parquet(f"{work}/out")
+    columns = ["partition", "offset", "key", "value", "timestamp"]
+    _run(start_batch_sink(_topic_stream(spark, tables, topic), f"{work}/out", f"{work}/checkpoint",
+                          lambda records: records.select(*columns), partitions=_cores(spark)))
+    return read_batches(spark, f"{work}/out").select(*columns)
 
 
 def stream_dedup_redelivered(spark: SparkSession, tables: str) -> DataFrame:
     """Stream every topic's records, dropping connector re-deliveries across micro-batches."""
     work = run_folder(spark, "stream-dedup")
-    stream = distinct_record_stream(_topic_stream(spark, tables, None)).select(*RECORD_COLUMNS)
-    _run(start_file_sink(stream, f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
-    return spark.read.parquet(f"{work}/out")
+    _run(start_batch_sink(_topic_stream(spark, tables, None), f"{work}/out", f"{work}/checkpoint",
+                          lambda records: records, partitions=_cores(spark)))
+    return read_batches(spark, f"{work}/out").select(*RECORD_COLUMNS)
 
 
 def stream_latest_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Continuously maintained latest quote per symbol; the newest snapshot after the stream."""
+    """Continuously maintained latest quote per symbol; what it holds after the stream."""
     work = run_folder(spark, "stream-latest")
-    _run(start_snapshot_sink(latest_quotes(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
-    return read_latest_snapshot(spark, f"{work}/out")
+    _run(start_batch_sink(latest_quotes(_topic_stream(spark, tables)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
+    return newest_quotes(read_batches(spark, f"{work}/out"))
 
 
 def stream_reject_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running accepted and rejected record counts per topic and reason."""
     work = run_folder(spark, "stream-rejects")
-    _run(start_snapshot_sink(reject_counts(_topic_stream(spark, tables, None)), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
-    return read_latest_snapshot(spark, f"{work}/out")
+    _run(start_batch_sink(record_reasons(_topic_stream(spark, tables, None)), f"{work}/out", f"{work}/checkpoint",
+                          reason_counts, partitions=_cores(spark)))
+    return read_batches(spark, f"{work}/out").groupBy("topic", "reason").agg(F.sum("records").alias("records"))
 
 
 def stream_late_tick_alerts(spark: SparkSession, tables: str, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
     """Alert once per accepted tick arriving more than ``threshold`` late, also across a restart."""
     work = run_folder(spark, "stream-late")
     for _ in range(2):
-        _run(start_file_sink(late_alerts(_topic_stream(spark, tables), threshold), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
-    return spark.read.parquet(f"{work}/out")
+        _run(start_batch_sink(late_alerts(_topic_stream(spark, tables), threshold), f"{work}/out", f"{work}/checkpoint",
+                              lambda alerts: alerts.drop("topic"), partitions=_cores(spark)))
+    return read_batches(spark, f"{work}/out").drop("batch")
 
 
 def stream_price_bars_watermarked(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,7 +221,7 @@ def quote_poll_stream(spark: SparkSession, tables: str) -> DataFrame:
     def write_answers(answers: DataFrame, batch_id: int) -> None:
         answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
-    _run(start_sweep_stream(_polls_stream(spark, tables), responses(spark, tables),
+    _run(start_sweep_stream(_polls_stream(spark, tables), read_table(spark, tables, "quote_polls"),
                             read_table(spark, tables, "watchlist"), f"{work}/checkpoint", write_answers,
                             partitions=_cores(spark)))
     return spark.read.parquet(out).drop("batch")
@@ -226,7 +230,7 @@ def quote_poll_stream(spark: SparkSession, tables: str) -> DataFrame:
 def produce_quote_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Producer job: sweep the watchlist, drop failures, publish keyed JSON ticks; the topic read back."""
     work = run_folder(spark, "producer")
-    _run(start_producer(_polls_stream(spark, tables), responses(spark, tables),
+    _run(start_producer(_polls_stream(spark, tables), read_table(spark, tables, "quote_polls"),
                         read_table(spark, tables, "watchlist"), f"{work}/topic", f"{work}/checkpoint",
                         partitions=_cores(spark)))
     return read_back_messages(spark, f"{work}/topic", TICK_TOPIC)
@@ -236,7 +240,7 @@ def poll_to_store_service(spark: SparkSession, tables: str) -> DataFrame:
     """Set up the store, run producer and consumer until the sweeps are exhausted; the final store."""
     work = run_folder(spark, "service")
     svc = start_service(
-        spark, _polls_stream(spark, tables), responses(spark, tables), read_table(spark, tables, "watchlist"),
+        spark, _polls_stream(spark, tables), read_table(spark, tables, "quote_polls"), read_table(spark, tables, "watchlist"),
         store_path=f"{work}/store", topic_path=f"{work}/topic", work=work, quarantine_path=f"{work}/quarantine",
         partitions=_cores(spark),
     )

@@ -29,14 +29,14 @@ from tickline.operators.messages import (
 from tickline.operators.ranges import records_in_batches
 from tickline.schema import CHANGE_52W_FIELDS, CHANGE_52W_KEYS, TICK_COLUMNS, TICK_TOPIC
 from tickline.sinks.store import instant_date
-from tickline.sources.tables import read_table, spread_for_cores
+from tickline.sources.tables import read_table
 
 #: Start of the live period of the sample data: chunks ending by then were closed before live ingest.
 LIVE_START = datetime(2024, 3, 4, tzinfo=timezone.utc)
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_for_cores(read_table(spark, tables, "tick_topic"))
+    return read_table(spark, tables, "tick_topic")
 
 
 def decoded_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,7 +109,8 @@ def late_ticks(ticks: DataFrame, threshold: timedelta) -> DataFrame:
 
 def late_tick_report(spark: SparkSession, tables: str, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
     """Accepted ticks that arrived more than ``threshold`` after their own time."""
-    return late_ticks(accepted_ticks(_topic(spark, tables)), threshold)
+    # late ticks are few, so repeats are removed among them only
+    return distinct_records(late_ticks(accepted_ticks(_topic(spark, tables), distinct=False), threshold))
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, tables: str,
@@ -138,17 +139,23 @@ def approx_distinct_symbols_daily(spark: SparkSession, tables: str, rsd: float =
     )
 
 
-def approx_top_symbols(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def approx_top_symbols(spark: SparkSession, tables: str, k: int = 10, least_share: float = 0.01) -> DataFrame:
     """The ``k`` symbols with the most accepted records, to spot hot keys.
 
+    Symbols with less than ``least_share`` of all records are not listed.
+
     Counting per symbol is a map-side combined aggregate, so the shuffle
     carries one row per symbol and task; the count it gives is exact, which
     is within any approximation bound.  The top ``k`` come from a bounded
     ``TakeOrderedAndProject``.
     """
     ticks = accepted_ticks(_topic(spark, tables))
-    counts = ticks.groupBy("symbol").agg(F.count(F.lit(1)).cast("double").alias("records"))
-    return counts.orderBy(F.col("records").desc(), F.col("symbol")).limit(k)
+    # the rollup adds a row for the whole topic, which comes first
+    counts = ticks.rollup("symbol").agg(F.count(F.lit(1)).cast("double").alias("records"), F.grouping("symbol").alias("all"))
+    top = counts.orderBy(F.col("all").desc(), F.col("records").desc(), F.col("symbol")).limit(k + 1)
+    total = F.max(F.when(F.col("all") == 1, F.col("records"))).over(Window.partitionBy())
+    listed = top.withColumn("total", total).where((F.col("all") == 0) & (F.col("records") >= least_share * F.col("total")))
+    return listed.select("symbol", "records").orderBy(F.col("records").desc(), F.col("symbol"))
 
 
 def _sized_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -355,8 +362,8 @@ def reopened_chunks(spark: SparkSession, tables: str, closed_before: datetime =
     and stored_rows already held there (0 when none).
     """
     limit = instant_date(closed_before) - timedelta(days=7)
-    ticks = accepted_ticks(_topic(spark, tables)).withColumn("chunk", chunk_of("time"))
-    late = ticks.where(F.col("chunk") <= F.lit(limit)).groupBy("chunk").agg(
+    ticks = accepted_ticks(_topic(spark, tables), distinct=False).withColumn("chunk", chunk_of("time"))
+    late = distinct_records(ticks.where(F.col("chunk") <= F.lit(limit))).groupBy("chunk").agg(
         F.count(F.lit(1)).alias("late_ticks"),
         F.count_distinct("symbol").alias("symbols"),
         F.min("timestamp").alias("first_arrival"),

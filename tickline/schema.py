@@ -38,8 +38,8 @@ MESSAGE_MEASURE_KEYS = {"price": "price", "volume": "volume", "high": "high", "l
 #: Parse schema of a message.  ``symbol`` and ``timestamp`` are variants so
 #: that a value of the wrong JSON type can be told apart from an absent key.
 MESSAGE_PARSE_SCHEMA = (
-    "symbol variant, timestamp variant, price double, volume double, high double, low double, "
-    "`52week_change` double, `_52WeekChange` double, change_percent double, _corrupt_record string"
+    "symbol: variant, timestamp: variant, price: double, volume: double, high: double, low: double, "
+    "`52week_change`: double, `_52WeekChange`: double, change_percent: double"
 )
 
 #: Raw record of a message topic, as a broker source delivers it.

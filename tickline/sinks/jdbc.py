@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickline.schema import TICK_COLUMNS
 
 TICK_TABLE_DDL = (
-    "CREATE TABLE {table} (time TIMESTAMP NOT NULL, symbol VARCHAR(64) NOT NULL, price DOUBLE PRECISION, "
+    "CREATE TABLE {table} (time TIMESTAMP WITH TIME ZONE NOT NULL, symbol TEXT NOT NULL, price DOUBLE PRECISION, "
     "volume DOUBLE PRECISION, high DOUBLE PRECISION, low DOUBLE PRECISION, change_52w DOUBLE PRECISION)"
 )
 LEDGER_DDL = "CREATE TABLE {table} (query_id VARCHAR(128) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (query_id, batch_id))"

@@ -62,6 +62,15 @@ STORE_SCHEMA = T.StructType(
 STORED_COLUMNS = [*TICK_COLUMNS, "chunk"]
 
 
+#: Columns that every stored tick has.
+REQUIRED = ["time", "symbol"]
+
+
+def _required(name: str) -> Column:
+    error = F.raise_error(F.lit(f"a stored tick needs a {name}"))
+    return F.coalesce(F.col(name), error.cast(STORE_SCHEMA[name].dataType)).alias(name)
+
+
 class StoreError(RuntimeError):
     """A store cannot be opened or written as asked."""
 
@@ -95,19 +104,19 @@ def instant_date(t: datetime) -> date:
     return t.date()
 
 
-def cluster_by_symbol_time(ticks: DataFrame) -> DataFrame:
+def cluster_by_symbol_time(ticks: DataFrame, ranges: int | None = None) -> DataFrame:
     """Order rows for storage: range-partitioned and sorted by chunk, symbol, time descending.
 
     Range partitioning samples the keys, so a symbol with many ticks is
     split over several tasks (each a contiguous stretch of its time range)
-    instead of landing in one.  The number of ranges is the session's
-    shuffle partition count, which adaptive execution lowers when ranges
+    instead of landing in one.  The number of ranges is ``ranges`` or the
+    session's shuffle partition count, which adaptive execution lowers when ranges
     come out small.  Each task writes its rows of a chunk to files named in
     task order, so reading a chunk's files in name order gives the stored
     order.
     """
     order = [F.col("chunk"), F.col("symbol"), F.col("time").desc()]
-    return ticks.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ticks.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order)
 
 
 class TickStore:
@@ -201,19 +210,23 @@ class TickStore:
         return df.orderBy(F.col("time").desc()) if newest_first else df
 
     # -- writing --------------------------------------------------------
-    def write(self, ticks: DataFrame, commit: str | None = None) -> str:
+    def write(self, ticks: DataFrame, commit: str | None = None, ranges: int | None = None) -> str:
         """Write tick rows (tick columns, optional ``batch_id``) under one commit; returns its name.
 
         The rows' chunks are derived from their own time, so a tick weeks
-        late goes to the chunk of its time.  Rewriting the same commit
-        replaces exactly the folders that commit produced.
+        late goes to the chunk of its time.  A tick without time or symbol
+        fails the write.  Rewriting the same commit replaces exactly the folders
+        that commit produced.  ``ranges`` sets the number of writing tasks, for
+        inputs that the session's shuffle partitions would cut too coarsely.
         """
         name = commit or f"bulk-{uuid.uuid4().hex[:12]}"
         batch = F.col("batch_id").cast("bigint") if "batch_id" in ticks.columns else F.lit(None).cast("bigint")
-        rows = ticks.select(*TICK_COLUMNS, batch.alias("batch_id"), chunk_of("time", self.chunk_days).alias("chunk"),
-                            F.lit(name).alias("commit"))
-        self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        (cluster_by_symbol_time(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        required = [_required(c) if c in REQUIRED else F.col(c) for c in TICK_COLUMNS]
+        rows = ticks.select(*required, batch.alias("batch_id")).withColumns(
+            {"chunk": chunk_of("time", self.chunk_days), "commit": F.lit(name)})
+        # a micro-batch has a session of its own
+        ticks.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        (cluster_by_symbol_time(rows, ranges).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("chunk", "commit").parquet(self.path))
         return name
 
@@ -263,6 +276,10 @@ class TickStore:
     def compact(self, closed_before: datetime | date) -> list[date]:
         """Rewrite closed chunks (chunk + chunk_days <= closed_before) into one sorted commit each.
 
+        Chunks that gained nothing since their last compaction stay as they
+        are.  The driver learns one name per chunk and stream binding, however
+        many micro-batches wrote there.
+
         The new commit is hidden while it is written; one manifest version
         then shows it and hides the commits it replaces, so readers never
         see a chunk missing or doubled.  Open chunks are untouched.
@@ -270,9 +287,15 @@ class TickStore:
         limit = closed_before if isinstance(closed_before, date) and not isinstance(closed_before, datetime) else instant_date(closed_before)
         last_closed = limit - timedelta(days=self.chunk_days)
         rows = self.read(with_commit=True).where(F.col("chunk") <= F.lit(last_closed))
-        replaced = [f"{r['chunk'].isoformat()}/{r['commit']}" for r in rows.select("chunk", "commit").distinct().collect()]
+        binding = F.when(F.col("commit").rlike(STREAM_COMMIT.pattern), F.substring_index("commit", "-", 1)).otherwise(F.col("commit"))
+        newest = rows.groupBy("chunk", binding.alias("binding")).agg(F.max("commit").alias("commit"))
+        changed = newest.groupBy("chunk").agg(F.collect_list("commit").alias("commits")).where(
+            (F.size("commits") > 1) | ~F.col("commits")[0].startswith("compact-"))
+        found = changed.collect()
+        replaced = [f"{r['chunk'].isoformat()}/{commit}" for r in found for commit in r["commits"]]
         if not replaced:
             return []
+        rows = rows.where(F.col("chunk").isin([r["chunk"] for r in found]))
         name = f"compact-{uuid.uuid4().hex[:12]}"
         self._commit_manifest(hidden_commits=[*self.manifest.hidden_commits, name])
         self.write(rows.drop("commit", "chunk"), commit=name)

@@ -7,12 +7,12 @@ broker assigns offsets and a failed send fails the task (and the job).
 Offline, a topic is a folder of Parquet files with the Kafka source's
 columns, one sub-folder ``seq=<n>`` per write.  The partition is
 ``pmod(hash(key), partitions)``, so a key always maps to one partition, and
-the offset is ``sequence * 2**40`` plus a per-write unique id: writes with
-different sequences never reuse an offset, and offsets grow with the
-sequence.  Writing a sequence again replaces that write, so a streaming
-producer that republishes a replayed micro-batch under its batch id does
-not duplicate it.  Writes run on the executors; nothing is gathered on the
-driver.
+the offset is ``sequence * 2**44`` plus a number made of the writing task and
+its count of rows: writes with different sequences never reuse an offset, and
+offsets grow with the sequence.  A sequence that was written completely is left
+alone, so a streaming producer that replays a micro-batch under its batch id
+adds nothing, and readers never meet its records under new file names.  The
+tasks that make the messages write them; nothing is shuffled or gathered.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 
 from tickline.sinks import fs
 
-#: Offsets of one write occupy [sequence * 2**40, (sequence + 1) * 2**40).
-SEQUENCE_SHIFT = 40
-#: At most this many tasks write one offline publish, which keeps per-write ids below 2**40.
-MAX_WRITE_TASKS = 64
+#: Offsets of one write occupy [sequence * 2**44, (sequence + 1) * 2**44), those of one task 2**27 of them.
+SEQUENCE_SHIFT, TASK_SHIFT = 44, 27
 
 
 def next_sequence(spark: SparkSession, path: str) -> int:
@@ -48,18 +46,22 @@ def publish(messages: DataFrame, target: str, topic: str, partitions: int = 8, f
         return
     spark = messages.sparkSession
     seq = next_sequence(spark, target) if sequence is None else sequence
-    tasks = max(1, min(partitions, MAX_WRITE_TASKS))
+    folder = f"{target.rstrip('/')}/seq={seq}"
+    if fs.exists(spark, f"{folder}/_SUCCESS"):
+        return
     part = F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int")
-    keyed = messages.select("key", "value").withColumn("partition", part).repartition(tasks, "partition")
-    records = keyed.select(
-        "partition",
-        (F.lit(seq).cast("bigint") * F.lit(1 << SEQUENCE_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
+    # Spark's row numbers hold the task from bit 33 on
+    row = F.monotonically_increasing_id()
+    task, nth = F.shiftright(row, 33), row.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (task < 1 << (SEQUENCE_SHIFT - TASK_SHIFT)) & (nth < 1 << TASK_SHIFT)
+    number = F.when(fits, F.shiftleft(task, TASK_SHIFT) + nth).otherwise(F.raise_error(F.lit("too many tasks or rows for one write")).cast("bigint"))
+    records = messages.select(
+        part.alias("partition"),
+        (F.lit(seq).cast("bigint") * F.lit(1 << SEQUENCE_SHIFT) + number).alias("offset"),
         F.lit(topic).alias("topic"),
         "key",
         "value",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
-        F.lit(seq).alias("seq"),
     )
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**opts)
-     .partitionBy("seq").format(format).save(target))
+    records.write.mode("overwrite").options(**opts).format(format).save(folder)

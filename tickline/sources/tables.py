@@ -20,29 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_for_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer tasks than there are cores.
-
-    Parquet splits at row-group boundaries, so a table held in a few large
-    files can arrive in a handful of tasks.  Jobs whose per-row work is
-    heavy (JSON parsing) then run on a few cores only; a round-robin
-    repartition spreads it.  Only a scan that would keep at most a quarter
-    of the cores busy is spread: the gain is then at least fourfold and the
-    data, at most a quarter of the cores' worth of splits, is small to move.
-    A scan of a large table, with many more tasks than cores, is returned
-    unchanged and no shuffle is added.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without an RDD view of the plan (Spark Connect) keep the scan as it is
-        return df
-    if tasks * 4 > cores:
-        return df
-    return df.repartition(cores)
-
-
 def table_glob(root: str, name: str) -> str:
     """A path pattern matching table ``name`` that a file stream source can list.
 

@@ -2,11 +2,11 @@
 
 One Structured Streaming query reads records with a fixed schema from the
 earliest offset, decodes, conforms and gives every record a reject reason
-(narrow work on the executors), drops copies the connector delivered twice
-(bounded state: a watermark on the broker timestamp), and hands each
-micro-batch to a sink that runs on the driver but moves no rows through it.
-Decoding comes first so that the de-duplication shuffle carries tick
-columns, and raw payloads only of records that will be quarantined.
+(narrow work on the executors), and hands each micro-batch to a sink that runs
+on the driver but moves no rows through it.  The sink first leaves out copies
+the connector delivered before (see ``tickline.streaming.once``).  Decoding
+comes earlier so that this shuffles tick columns, and raw payloads only of
+records that will be quarantined.
 
 1. an empty micro-batch writes nothing;
 2. mode ``fail``: any rejected record raises before anything is written,
@@ -26,42 +26,28 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.operators.messages import RECORD_KEY, validate_ticks, with_reject_reason
+from tickline.operators.messages import validate_ticks, with_reject_reason
 from tickline.schema import TICK_COLUMNS
 from tickline.sinks.store import BATCH_DIGITS, TickStore
-from tickline.streaming.conf import state_partitions
-
-#: Default watermark delay for dropping redelivered records.
-DEFAULT_DEDUP_DELAY = "1 hour"
+from tickline.streaming.conf import PROGRESS_KEPT, session_setting, state_partitions
+from tickline.streaming.once import once
 
 
 @dataclass
 class IngestOptions:
     mode: str = "fail"
     quarantine_path: str | None = None
-    dedup_delay: str = DEFAULT_DEDUP_DELAY
     trigger: dict | None = None
     query_name: str | None = None
+    progress_kept: int = 10_000
     after_write: Callable[[int], None] | None = None
     state_partitions: int | None = None
 
 
-def dedup_redelivered(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a record (same topic, partition and offset) with bounded streaming state.
-
-    Copies share their broker timestamp, so the timestamp joins the key and
-    the state for a record is dropped once the watermark (latest timestamp
-    seen minus ``delay``) passes it.  Records older than the watermark when
-    they arrive are dropped as late.
-    """
-    return records.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
-
-
 #: Name of the per-batch metrics the consumer reports in its progress.
 OBSERVED = "ingest_counts"
 
@@ -74,7 +60,7 @@ def checked_records(records: DataFrame) -> DataFrame:
 
 
 def observed(checked: DataFrame) -> DataFrame:
-    """Attach live per-batch counts (distinct records, rejected records) to the stream's progress."""
+    """Attach live per-batch counts (delivered records, rejected ones) to the stream's progress."""
     return checked.observe(
         OBSERVED,
         F.count(F.lit(1)).alias("records"),
@@ -94,23 +80,19 @@ def make_batch_sink(store: TickStore, token: str, opts: IngestOptions) -> Callab
     if opts.mode == "quarantine" and not opts.quarantine_path:
         raise ValueError("mode 'quarantine' needs a quarantine_path")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if checked.isEmpty():
-                return
-            accepted, rejected = validate_ticks(checked, opts.mode, f"batch {batch_id}")
-            if opts.mode == "quarantine":
-                commit = batch_commit(token, batch_id)
-                (rejected.select("partition", "offset", "value", "reject_reason", F.lit(commit).alias("commit"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("commit").parquet(opts.quarantine_path))
-            store.write(accepted.select(*TICK_COLUMNS, F.lit(batch_id).alias("batch_id")),
-                        commit=batch_commit(token, batch_id))
-            if opts.after_write is not None:
-                opts.after_write(batch_id)
-        finally:
-            checked.unpersist()
+    def sink(checked: DataFrame, batch_id: int) -> None:
+        if checked.isEmpty():
+            return
+        accepted, rejected = validate_ticks(checked, opts.mode, f"batch {batch_id}")
+        if opts.mode == "quarantine":
+            commit = batch_commit(token, batch_id)
+            (rejected.select("partition", "offset", "value", "reject_reason", F.lit(commit).alias("commit"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("commit").parquet(opts.quarantine_path))
+        store.write(accepted.select(*TICK_COLUMNS, F.lit(batch_id).alias("batch_id")),
+                    commit=batch_commit(token, batch_id))
+        if opts.after_write is not None:
+            opts.after_write(batch_id)
 
     return sink
 
@@ -123,13 +105,14 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
     """
     opts = opts or IngestOptions()
     token = store.bind(checkpoint)
-    stream = observed(dedup_redelivered(checked_records(records), opts.dedup_delay))
-    writer = stream.writeStream.foreachBatch(make_batch_sink(store, token, opts))
+    sink = once(f"{checkpoint}/handled", make_batch_sink(store, token, opts))
+    writer = observed(checked_records(records)).writeStream.foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     if opts.query_name:
         writer = writer.queryName(opts.query_name)
     writer = writer.trigger(**(opts.trigger or {"availableNow": True}))
-    with state_partitions(records.sparkSession, opts.state_partitions):
+    spark = records.sparkSession
+    with state_partitions(spark, opts.state_partitions), session_setting(spark, PROGRESS_KEPT, str(opts.progress_kept)):
         return writer.start()
 
 
@@ -140,7 +123,7 @@ def read_quarantine(store_spark, path: str) -> DataFrame:
 
 def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str, quarantine_path: str,
                       query_id: str, properties: dict[str, str] | None = None,
-                      dedup_delay: str = DEFAULT_DEDUP_DELAY, trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """The consumer into a relational table: quarantine rejects, publish each batch atomically.
 
     Each micro-batch's accepted ticks go through ``atomic_batch_append`` under
@@ -151,21 +134,17 @@ def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str,
 
     ensure_jdbc_table(records.sparkSession, url, table, properties, index_ddl=TICK_INDEX_DDL)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if checked.isEmpty():
-                return
-            commit = batch_commit(query_id, batch_id)
-            (checked.where(F.col("reject_reason").isNotNull())
-             .select("partition", "offset", "value", "reject_reason", F.lit(commit).alias("commit"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commit")
-             .parquet(quarantine_path))
-            accepted = checked.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
-            atomic_batch_append(accepted, url, table, query_id, batch_id, properties)
-        finally:
-            checked.unpersist()
-
-    writer = observed(dedup_redelivered(checked_records(records), dedup_delay)).writeStream.foreachBatch(sink)
+    def sink(checked: DataFrame, batch_id: int) -> None:
+        if checked.isEmpty():
+            return
+        commit = batch_commit(query_id, batch_id)
+        (checked.where(F.col("reject_reason").isNotNull())
+         .select("partition", "offset", "value", "reject_reason", F.lit(commit).alias("commit"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commit")
+         .parquet(quarantine_path))
+        accepted = checked.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
+        atomic_batch_append(accepted, url, table, query_id, batch_id, properties)
+
+    writer = observed(checked_records(records)).writeStream.foreachBatch(once(f"{checkpoint}/handled", sink))
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     return writer.trigger(**(trigger or {"availableNow": True})).start()

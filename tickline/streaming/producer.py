@@ -24,25 +24,16 @@ from tickline.operators.sweeps import active_per_sweep, day_bounds, sweep_instan
 from tickline.schema import TICK_COLUMNS, TICK_TOPIC
 from tickline.sinks.topic import publish
 from tickline.streaming.conf import state_partitions
+from tickline.streaming.once import once
 from tickline.sources.provider import CallableQuoteProvider, TableQuoteProvider, active_symbols
 
-#: Watermark delay within which a sweep id seen again is ignored.
-SWEEP_DEDUP_DELAY = "1 hour"
-
-
-def new_sweeps(polls_stream: DataFrame) -> DataFrame:
-    """Distinct sweep ids of a stream of poll rows, with bounded state."""
-    return (polls_stream.select("poll_id", "observed_at").withWatermark("observed_at", SWEEP_DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["poll_id"]))
-
-
 def sweep_answers(sweep_ids: DataFrame, responses: DataFrame, watchlist: DataFrame) -> DataFrame | None:
     """One row per (poll_id, active symbol) of the given sweeps with the provider's answer.
 
-    Only the responses of these sweeps are read, so a micro-batch costs its
-    own sweeps, not the whole response history.
+    Responses may be logged twice.  Those of other sweeps are left out before
+    repeats are removed, so only the given sweeps' responses are shuffled on.
     """
-    mine = responses.join(sweep_ids.select("poll_id").distinct(), "poll_id", "left_semi")
+    mine = responses.join(sweep_ids.select("poll_id").distinct(), "poll_id", "left_semi").dropDuplicates(["response_id"])
     sweeps = sweep_instants(mine)
     bounds = day_bounds(sweeps)
     if bounds is None:
@@ -66,13 +57,19 @@ def answers_to_messages(answers: DataFrame) -> DataFrame:
 def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame, checkpoint: str,
                        handle: Callable[[DataFrame, int], None], trigger: dict | None = None,
                        name: str | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Run ``handle(answers, batch_id)`` for the sweeps of each micro-batch."""
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = sweep_answers(batch, responses, watchlist)
+    """Run ``handle(answers, batch_id)`` for the sweeps of each micro-batch.
+
+    A sweep's rows may come in several micro-batches and in any order; it is
+    handled once, in the first of them.
+    """
+    def on_batch(sweeps: DataFrame, batch_id: int) -> None:
+        answers = sweep_answers(sweeps.select(F.col("offset").alias("poll_id")), responses, watchlist)
         if answers is not None:
             handle(answers, batch_id)
 
-    w = new_sweeps(polls_stream).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    # sweep ids are noted like the offsets of a topic
+    sweeps = polls_stream.select(F.lit("sweeps").alias("topic"), F.lit(0).alias("partition"), F.col("poll_id").alias("offset"))
+    w = sweeps.writeStream.foreachBatch(once(f"{checkpoint}/handled", on_batch)).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     with state_partitions(polls_stream.sparkSession, partitions):

@@ -4,18 +4,19 @@ Every query reads with a fixed schema from the earliest offset, keeps its
 progress in a checkpoint folder and writes to a sink that survives a
 restart without duplicating output:
 
-* append-only results go to Spark's file sink, whose commit log makes each
+* event-time results go to Spark's file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* running aggregates (complete mode) are written per micro-batch as a full
-  snapshot under ``batch=<id>``, replacing that batch's folder if it is
-  replayed; readers take the newest snapshot.
+* everything else is written per micro-batch under ``batch=<id>``, replacing
+  that folder if the micro-batch is replayed.  A running result writes only
+  what the micro-batch changed; readers combine the changes.
 
-State stays bounded: redelivered copies are dropped with a watermark, and
-aggregates are keyed by small domains (symbols, topics and reasons).
+Streams that must count or list each record once leave out copies delivered
+before (see ``tickline.streaming.once``); no record is dropped for being late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline.functions.timefn import chunk_of, seconds_between, utc_date
+from tickline.operators.latest import latest_per_key
 from tickline.operators.messages import RECORD_KEY, with_reject_reason
 from tickline.schema import MEASURES, TICK_COLUMNS
-from tickline.sinks import fs
 from tickline.streaming.conf import state_partitions
-from tickline.streaming.ingest import DEFAULT_DEDUP_DELAY, dedup_redelivered
+from tickline.streaming.once import batch_folder, once
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -42,32 +43,29 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
         return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def start_snapshot_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                        name: str | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Write the full result of a running aggregate after every micro-batch (complete mode)."""
+def start_batch_sink(df: DataFrame, path: str, checkpoint: str, shape: Callable[[DataFrame], DataFrame] | None = None,
+                     trigger: dict | None = None, name: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Write each micro-batch to its own folder under ``path``.
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id:012d}")
+    With ``shape``, ``df`` is a stream of records: each is taken once, and
+    ``shape`` makes the rows to write from those of a micro-batch.  Without it,
+    the rows that changed in a running aggregate are written.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (shape(batch) if shape else batch).write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
-    w = df.writeStream.outputMode("complete").foreachBatch(write_snapshot).option("checkpointLocation", checkpoint)
+    w = df.writeStream.outputMode("append" if shape else "update").option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(once(f"{checkpoint}/handled", write) if shape else write)
     if name:
         w = w.queryName(name)
     with state_partitions(df.sparkSession, partitions):
         return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot written by ``start_snapshot_sink``."""
-    batches = sorted(n for n in fs.list_names(spark, path) if n.startswith("batch="))
-    if not batches:
-        raise FileNotFoundError(f"no snapshot under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{batches[-1]}")
-
-
-def accepted_stream(records: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Storable ticks of a record stream, redelivered copies dropped (after decoding, so payloads are not shuffled)."""
-    ok = with_reject_reason(records).where(F.col("reject_reason").isNull())
-    return dedup_redelivered(ok.select("topic", "partition", "offset", "timestamp", *TICK_COLUMNS), dedup_delay)
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Everything ``start_batch_sink`` has written, with the ``batch`` that wrote it."""
+    return spark.read.parquet(path)
 
 
 def latest_quotes(records: DataFrame) -> DataFrame:
@@ -81,29 +79,32 @@ def latest_quotes(records: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"t.{c}").alias(c) if c != "symbol" else F.col("symbol") for c in TICK_COLUMNS])
 
 
-def reject_counts(records: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Running count of distinct records per topic and reject reason ('accepted' when storable)."""
-    checked = with_reject_reason(records).select("topic", "partition", "offset", "timestamp", "reject_reason")
+def newest_quotes(changes: DataFrame) -> DataFrame:
+    """The latest quote per symbol from the changes that ``latest_quotes`` wrote."""
+    return latest_per_key(changes.select(*TICK_COLUMNS)).select(*TICK_COLUMNS)
+
+
+def record_reasons(records: DataFrame) -> DataFrame:
+    """Each record's key and reject reason ('accepted' when storable)."""
     reason = F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("reason")
-    return dedup_redelivered(checked, dedup_delay).groupBy("topic", reason).agg(F.count(F.lit(1)).alias("records"))
+    return with_reject_reason(records).select(*RECORD_KEY, reason)
+
+
+def reason_counts(records: DataFrame) -> DataFrame:
+    """Records per topic and reason."""
+    return records.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
-def late_alerts(records: DataFrame, threshold: timedelta = timedelta(hours=1),
-                dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """One alert per accepted record that arrived more than ``threshold`` after its own time."""
-    ticks = accepted_stream(records, dedup_delay)
+def late_alerts(records: DataFrame, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
+    """An alert for each accepted record that arrived more than ``threshold`` after its own time."""
+    ticks = with_reject_reason(records).where(F.col("reject_reason").isNull())
     delay = seconds_between("timestamp", "time")
     return ticks.where(delay > F.lit(threshold.total_seconds())).select(
-        "partition", "offset", "symbol", "time", F.col("timestamp").alias("arrived"),
+        "topic", "partition", "offset", "symbol", "time", F.col("timestamp").alias("arrived"),
         delay.alias("delay_seconds"), chunk_of("time").alias("chunk"),
     )
 
 
-def distinct_record_stream(records: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Each record once; a copy delivered in a later micro-batch is dropped too."""
-    return dedup_redelivered(records, dedup_delay)
-
-
 def price_bars_watermarked(records: DataFrame, width: str = "5 minutes", lateness: str = "10 minutes") -> DataFrame:
     """Event-time price bars per symbol, emitted once the watermark passes the bucket's end.
 
@@ -139,7 +140,7 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
             "processed_rows_per_second": float(p.processedRowsPerSecond or 0.0),
             "duration_ms": int((p.durationMs or {}).get("triggerExecution", 0)),
             "end_offset": str(sources[0].endOffset) if sources else None,
-            "distinct_records": _observed(p, "records"),
+            "delivered_records": _observed(p, "records"),
             "rejected": _observed(p, "rejected"),
         })
     return rows
@@ -148,7 +149,7 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
 PROGRESS_SCHEMA = (
     "batch_id bigint, timestamp string, input_rows bigint, input_rows_per_second double, "
     "processed_rows_per_second double, duration_ms bigint, end_offset string, "
-    "distinct_records bigint, rejected bigint"
+    "delivered_records bigint, rejected bigint"
 )
 
 
