@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickline.llm.components import stored
+
 #: A class needs so many different pages of its host.
 LEAST_PAGES = 5
 
@@ -125,7 +127,7 @@ def host_templates(pages: DataFrame, page: str = "html") -> DataFrame:
     sizes = seen.groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("all"))
     classes = shared.groupBy("host", "pages", "vector").agg(F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"), F.count_if(~F.col("is_text")).alias("elements"))
     valid = classes.join(sizes, "host").where("elements > 0 and pages >= 0.9 * all")
-    return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")).where(F.size("template") > 0)
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -136,7 +138,8 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
     a null or invalid address form one host.
     """
     hosted = pages.drop("host", "template", *({"text"} - {page})).withColumn("host", F.coalesce(F.try_parse_url(url, F.lit("HOST")), F.lit("")))
-    joined = hosted.join(host_templates(hosted, page), "host", "left").drop("host")
+    # stored, so that Spark knows its size and need not shuffle the pages if it is small
+    joined = hosted.join(stored(host_templates(hosted, page), "templates"), "host", "left").drop("host")
     names = [c for c in joined.columns if c not in (page, "template")]
 
     def extract(content: str | None, template: list[int] | None) -> str:
