@@ -11,17 +11,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Start the queries inside this block with a session setting, which is restored afterwards."""
-    old = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Start the queries inside this block with ``n`` shuffle (and so state) partitions.
@@ -29,9 +18,14 @@ def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     A streaming query fixes its number of state partitions at its first
     start and keeps it in its checkpoint; each partition is one state store
     with its own upkeep.  ``None`` leaves the session's setting alone.
+    It is restored afterwards.
     """
     if n is None:
         yield
         return
-    with session_setting(spark, SHUFFLE_PARTITIONS, str(n)):
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
         yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.operators.messages import validate_ticks, with_reject_reason
 from tickline.schema import TICK_COLUMNS
 from tickline.sinks.store import BATCH_DIGITS, TickStore
-from tickline.streaming.conf import PROGRESS_KEPT, session_setting, state_partitions
+from tickline.streaming.conf import PROGRESS_KEPT, state_partitions
 from tickline.streaming.once import once
 
 
@@ -111,14 +111,16 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
     if opts.query_name:
         writer = writer.queryName(opts.query_name)
     writer = writer.trigger(**(opts.trigger or {"availableNow": True}))
-    spark = records.sparkSession
-    with state_partitions(spark, opts.state_partitions), session_setting(spark, PROGRESS_KEPT, str(opts.progress_kept)):
+    # read whenever a micro-batch ends, so it has to last as long as the query
+    records.sparkSession.conf.set(PROGRESS_KEPT, str(opts.progress_kept))
+    with state_partitions(records.sparkSession, opts.state_partitions):
         return writer.start()
 
 
 def read_quarantine(store_spark, path: str) -> DataFrame:
     """Rejected records written by mode ``quarantine``: partition, offset, raw value, reason."""
-    return store_spark.read.parquet(path).select("partition", "offset", "value", "reject_reason")
+    schema = "partition int, offset bigint, value binary, reject_reason string"
+    return store_spark.read.schema(schema).parquet(path)
 
 
 def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str, quarantine_path: str,
