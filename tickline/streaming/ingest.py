@@ -120,7 +120,7 @@ def start_ingest(records: DataFrame, store: TickStore, checkpoint: str, opts: In
 def read_quarantine(store_spark, path: str) -> DataFrame:
     """Rejected records written by mode ``quarantine``: partition, offset, raw value, reason."""
     schema = "partition int, offset bigint, value binary, reject_reason string"
-    return store_spark.read.schema(schema).parquet(path)
+    return store_spark.read.schema(schema).parquet(path).select("partition", "offset", "value", "reject_reason")
 
 
 def start_jdbc_ingest(records: DataFrame, url: str, table: str, checkpoint: str, quarantine_path: str,
