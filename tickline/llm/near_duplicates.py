@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.components import connected_components, stored
+from tickline.llm.components import connected_components
+from tickline.llm.tables import stored
 from tickline.llm.words import SPACED, find_words, mix, run_hashes, slices
 
 BUCKETS, MANTISSA_BITS = 256, 10

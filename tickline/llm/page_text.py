@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.components import stored
+from tickline.llm.tables import stored
 
 #: A class needs so many different pages of its host.
 LEAST_PAGES = 5

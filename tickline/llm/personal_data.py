@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.boosting import BoostedTrees
+from tickline.llm.tables import bounded_sample, stored
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Proposals that the trees are trained on at most, and the precision and probability an accepted proposal needs.
+#: About how many proposals the trees are trained on at most, and the precision and probability an accepted proposal needs.
 TRAINING_LIMIT = 20_000
 PRECISION, LEAST_CHANCE = 0.99, 0.9
 
@@ -143,8 +144,8 @@ def _train(texts: DataFrame) -> tuple[BoostedTrees | None, float]:
             kinds = pa.list_(pa.float64()), pa.float64(), pa.string()
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["features", "answer", "span"])
 
-    found = texts.mapInArrow(examples, "features array<double>, answer double, span string")
-    sample = found.orderBy(F.xxhash64("span", "features"), "answer").limit(TRAINING_LIMIT).select("features", "answer").collect()
+    found = stored(texts.mapInArrow(examples, "features array<double>, answer double, span string"), "examples")
+    sample = bounded_sample(found, TRAINING_LIMIT).orderBy("span", "features", "answer").collect()
     features, answers = np.array([r.features for r in sample], float), np.array([r.answer for r in sample])
     fitted = np.arange(len(sample)) % 4 > 0
     if len(set(answers[fitted])) < 2 or len(sample) < 100:
