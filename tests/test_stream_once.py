@@ -12,7 +12,7 @@ from tickline.sinks.store import ensure_tick_table
 from tickline.sinks.topic import publish
 from tickline.sources.tables import read_table
 from tickline.sources.topic import subscribe
-from tickline.streaming import producer
+from tickline.streaming import once, producer
 from tickline.streaming.ingest import IngestOptions, read_quarantine, start_ingest
 from tickline.streaming.once import offset_ranges
 
@@ -69,6 +69,19 @@ def test_every_distinct_record_is_stored_or_quarantined(spark, small_tables, one
     assert {row[-1] for row in new} == set(range(FILES))
 
 
+def test_merged_notes_still_tell_copies_apart(spark, small_tables, one_file_at_a_time, monkeypatch):
+    monkeypatch.setattr(once, "MERGE_AFTER", 1)
+    found = stream_jobs.stream_dedup_redelivered(spark, small_tables)
+    expected = read_table(spark, small_tables, "tick_topic").distinct()
+    assert found.count() == found.distinct().count() == expected.count()
+
+
+def test_merged_ranges_join_what_touches(spark):
+    ranges = [("t", 0, 0, 1, 3), ("t", 0, 0, 4, 9), ("t", 0, 0, 5, 6), ("t", 0, 0, 11, 12), ("t", 1, 0, 10, 10)]
+    found = once.merged_ranges(spark.createDataFrame(ranges, once.RANGE_SCHEMA)).collect()
+    assert sorted((r.partition, r[3], r[4]) for r in found) == [(0, 1, 9), (0, 11, 12), (1, 10, 10)]
+
+
 def test_progress_of_every_micro_batch_is_kept(spark, scratch, one_file_at_a_time, split_tables):
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
     rows = stream_jobs.stream_consumer_progress(spark, split_tables).collect()

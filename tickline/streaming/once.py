@@ -6,7 +6,9 @@ collapse.  Against copies from earlier ones, each micro-batch notes which
 offsets it held, as ranges in a folder of its own, and leaves out what an
 earlier one noted.  Nothing is ever dropped for being old, and consecutive
 offsets take one row however many they are.  A micro-batch that is replayed
-after a crash replaces its own note, so it gives the same records again.
+after a crash replaces its own note, so it gives the same records again.  Once
+in a while the notes so far are merged into one, so that a stream may run for
+any number of micro-batches.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.operators.messages import RECORD_KEY
@@ -23,6 +25,9 @@ from tickline.sinks import fs
 #: Ranges end at multiples of this, so that records and ranges meet in an equi-join.
 BUCKET = 1 << 16
 
+#: Notes of single micro-batches are merged when there are more than this.
+MERGE_AFTER = 50
+
 RANGE_SCHEMA = "topic string, partition int, bucket bigint, first bigint, last bigint"
 
 
@@ -39,6 +44,32 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     return runs.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
 
 
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of one bucket that touch or overlap, joined."""
+    order = Window.partitionBy("topic", "partition", "bucket").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first") > reached + 1, 1).otherwise(0)
+    runs = ranges.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
+    return runs.groupBy("topic", "partition", "bucket", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+def noted_before(spark: SparkSession, notes: str, batch_id: int) -> DataFrame | None:
+    """The ranges that micro-batches before ``batch_id`` noted; None if there are none."""
+    names = fs.list_names(spark, notes)
+    merges = [n for n in names if n.startswith("merged=") and int(n[7:]) < batch_id and fs.exists(spark, f"{notes}/{n}/_SUCCESS")]
+    last = int(max(merges)[7:]) if merges else -1
+    single = [n for n in names if n.startswith("batch=") and last < int(n[6:]) < batch_id]
+    if not merges and not single:
+        return None
+    read = lambda *parts: spark.read.schema(RANGE_SCHEMA).parquet(*(f"{notes}/{n}" for n in parts))
+    earlier = read(*([max(merges)] if merges else []), *single)
+    if len(single) <= MERGE_AFTER:
+        return earlier
+    merged = f"merged={batch_id - 1:012d}"
+    merged_ranges(earlier).write.mode("overwrite").parquet(f"{notes}/{merged}")
+    return read(merged)
+
+
 def without_noted(records: DataFrame, notes: DataFrame) -> DataFrame:
     """Records whose offset lies in none of the noted ranges."""
     r, n = records.alias("r"), notes.alias("n")
@@ -63,12 +94,8 @@ def once(notes: str, handle: Callable[[DataFrame, int], None]) -> Callable[[Data
         records = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             offset_ranges(records).write.mode("overwrite").parquet(batch_folder(notes, batch_id))
-            names = [n for n in fs.list_names(spark, notes) if n.startswith("batch=") and int(n[6:]) < batch_id]
-            if names:
-                earlier = spark.read.schema(RANGE_SCHEMA).parquet(*(f"{notes}/{n}" for n in names))
-                handle(without_noted(records, earlier), batch_id)
-            else:
-                handle(records, batch_id)
+            earlier = noted_before(spark, notes, batch_id)
+            handle(records if earlier is None else without_noted(records, earlier), batch_id)
         finally:
             records.unpersist()
 
