@@ -13,7 +13,7 @@ from tickline.llm.boosting import BoostedTrees
 from tickline.llm.components import connected_components
 from tickline.llm.decontaminate import build_index, find_passages
 from tickline.llm.languages import identify_languages, learn_languages
-from tickline.llm.licenses import find_licenses
+from tickline.llm.licenses import SENTENCES, find_licenses, license_sentences, licenses_of
 from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, plan_packing, tokenized_pieces
 from tickline.llm.page_text import main_text
@@ -206,6 +206,66 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found[4][1] == ["CC-BY-NC-4.0", "Unknown"]
 
 
+GNU = "This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU {1} as published by\nthe Free Software Foundation{2} version {3} of the License{4}."
+LATER = ", or\n(at your option) any later version"
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS"'
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation.
+"""
+BSD_NAME = "\n3. Neither the name of Foo, Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+
+#: The wording that each licence gives for notices, and the licences it states.
+NOTICES = [
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause", ["GPL-2.0-only WITH Linux-syscall-note", "BSD-3-Clause"]),
+    ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.', ["Apache-2.0"]),
+    (GNU.format(":", "General Public License", ", either", 3, LATER), ["GPL-3-or-later"]),
+    (GNU.format(";", "General Public License", "; either", 2, LATER), ["GPL-2-or-later"]),
+    (GNU.format(";", "General Public License", ";", 2, ""), ["GPL-2"]),
+    (GNU.format(";", "Lesser General Public License", "; either", 2.1, LATER).replace("\n", "\n * "), ["LGPL-2.1-or-later"]),
+    ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3"]),
+    (GNU.format(":", "Affero General Public License", ", either", 3, LATER), ["AGPL-3-or-later"]),
+    ("Licensed under the GNU Affero General Public License, version 3.", ["AGPL-3"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+    ('The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License")', ["MPL-1.1"]),
+    *(
+        (f"This work is licensed under {article} Creative Commons {title} 4.0 International License.", [f"CC-{name}-4.0"])
+        for article, title, name in [
+            ("a", "Attribution", "BY"),
+            ("the", "Attribution-ShareAlike", "BY-SA"),
+            ("the", "Attribution-NoDerivatives", "BY-ND"),
+            ("the", "Attribution-NonCommercial", "BY-NC"),
+            ("the", "Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+            ("the", "Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
+        ]
+    ),
+    ("Released under the MIT License.", ["MIT"]),
+    (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, subject to the following conditions:\n\n'
+        f"The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\n{AS_IS}, WITHOUT WARRANTY OF ANY KIND.",
+        ["MIT"],
+    ),
+    (f"Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\n{AS_IS} AND THE AUTHOR DISCLAIMS ALL WARRANTIES", ["ISC"]),
+    (BSD, ["BSD-2-Clause"]),
+    (BSD + BSD_NAME, ["BSD-3-Clause"]),
+    ("Copyright 2020 Foo. All rights reserved.", ["All-Rights-Reserved"]),
+]
+
+
+@pytest.mark.parametrize("notice, licenses", NOTICES)
+def test_licence_notices_in_their_official_wording(notice, licenses):
+    assert licenses_of(license_sentences(notice)) == licenses
+
+
+def test_every_known_licence_sentence_has_a_notice():
+    found = {s for notice, _ in NOTICES for s in license_sentences(notice)}
+    for name, _ in SENTENCES:
+        assert any(re.fullmatch(re.escape(name).replace(r"\{0\}", r"\d.*" if name[:4] != "SPDX" else ".*"), s) for s in found), name
+
+
 def test_preferences_share_their_prompt(spark):
     # turns made up for the test
     asked, good, bad = ("user", "Hi?"), ("assistant", "Hello."), ("assistant", None)

@@ -1,41 +1,50 @@
 """Recognise licences in texts by their sentences.
 
-Sentences are normalised and mapped to identifiers of known licence sentences.
-The sequence of identifiers in a text is then matched against ordered rules,
-each of which lists the sentences that make up one licence.
+Texts are normalised and searched for known licence sentences, whatever marks
+stand inside them ("v. 2.0", "Foo, Inc.").  The sequence of their identifiers is
+then matched against ordered rules, each of which lists the sentences that make
+up one licence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GNU = r"(?:licensed under|under the terms of) (?:the )?gnu {} public license(?:,? as published by the free software foundation)?[,;:]? (?:either )?version (\d(?:\.\d)?)"
+_LATER = r"(?: of the license)?,? or (?:later|(?:\(?at your option\)?,? )?any later version)"
+
 #: Known licence sentences: identifier and pattern, after normalisation.  ``{0}`` takes the pattern's first group, a version.
 SENTENCES = [
-    ("SPDX:{0}", r"spdx-license-identifier: ([\w.+-]+)"),
+    ("SPDX:{0}", r"(?i:spdx-license-identifier): ?(\(*[\w.+:-]+\)*(?: (?:AND|OR|WITH) \(*[\w.+:-]+\)*)*)"),
     ("Apache-{0}", r"licensed under (?:the )?apache license,? version (\d(?:\.\d)?)"),
-    ("GPL-{0}", r"licensed under (?:the )?gnu general public license,? version (\d(?:\.\d)?)"),
-    ("LGPL-{0}", r"licensed under (?:the )?gnu lesser general public license,? version (\d(?:\.\d)?)"),
-    ("AGPL-{0}", r"licensed under (?:the )?gnu affero general public license,? version (\d(?:\.\d)?)"),
-    ("MPL-{0}", r"subject to the terms of the mozilla public license,? v\. ?(\d(?:\.\d)?)"),
-    ("CC-BY-NC-SA-{0}", r"licensed under (?:a )?(?:cc by-nc-sa|creative commons attribution-noncommercial-sharealike) (\d\.\d)"),
-    ("CC-BY-NC-ND-{0}", r"licensed under (?:a )?(?:cc by-nc-nd|creative commons attribution-noncommercial-noderivatives) (\d\.\d)"),
-    ("CC-BY-NC-{0}", r"licensed under (?:a )?(?:cc by-nc|creative commons attribution-noncommercial) (\d\.\d)"),
-    ("CC-BY-SA-{0}", r"licensed under (?:a )?(?:cc by-sa|creative commons attribution-sharealike) (\d\.\d)"),
-    ("CC-BY-ND-{0}", r"licensed under (?:a )?(?:cc by-nd|creative commons attribution-noderivatives) (\d\.\d)"),
-    ("CC-BY-{0}", r"licensed under (?:a )?(?:cc by|creative commons attribution) (\d\.\d)"),
+    ("GPL-{0}-or-later", _GNU.format("general") + _LATER),
+    ("GPL-{0}", _GNU.format("general")),
+    ("LGPL-{0}-or-later", _GNU.format("(?:lesser|library) general") + _LATER),
+    ("LGPL-{0}", _GNU.format("(?:lesser|library) general")),
+    ("AGPL-{0}-or-later", _GNU.format("affero general") + _LATER),
+    ("AGPL-{0}", _GNU.format("affero general")),
+    ("MPL-{0}", r"subject to the (?:terms of the )?mozilla public license,? v(?:ersion|\.)? ?(\d(?:\.\d)?)"),
+    ("CC-BY-NC-SA-{0}", r"licensed under (?:an? |the )?(?:cc by-nc-sa|creative commons attribution-noncommercial-sharealike) (\d\.\d)"),
+    ("CC-BY-NC-ND-{0}", r"licensed under (?:an? |the )?(?:cc by-nc-nd|creative commons attribution-noncommercial-noderivatives) (\d\.\d)"),
+    ("CC-BY-NC-{0}", r"licensed under (?:an? |the )?(?:cc by-nc|creative commons attribution-noncommercial) (\d\.\d)"),
+    ("CC-BY-SA-{0}", r"licensed under (?:an? |the )?(?:cc by-sa|creative commons attribution-sharealike) (\d\.\d)"),
+    ("CC-BY-ND-{0}", r"licensed under (?:an? |the )?(?:cc by-nd|creative commons attribution-noderivatives) (\d\.\d)"),
+    ("CC-BY-{0}", r"licensed under (?:an? |the )?(?:cc by|creative commons attribution) (\d\.\d)"),
     ("MIT-name", r"(?:licensed|released) under (?:the )?(?:terms of the )?mit license"),
     ("MIT-grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("MIT-notice", r"the above copyright notice and this permission notice shall be included in all copies"),
-    ("ISC-grant", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC-grant", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
     ("BSD-grant", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-source", r"redistributions of source code must retain the above copyright notice"),
     ("BSD-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("BSD-name", r"neither the name of .* may be used to endorse or promote products derived from this software"),
+    ("BSD-name", r"neither the name of .{1,400}? may be used to endorse or promote products derived from this software"),
     ("As-is", r"(?:software|work) is provided \W?as is\W?,? (?:without warranty|and the author disclaims)|provided by the copyright holders and contributors \W?as is"),
     ("Reserved", r"all rights reserved"),
 ]
@@ -51,31 +60,54 @@ RULES = [
 ]
 
 _PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
-_CUE = re.compile(r"licen[sc]|permission|copyright|rights reserved|redistribution|warrant|as is", re.I)
-_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
+#: Every known sentence has one of these.
+_CUE = re.compile(r"licen[sc]|permission|copyright|rights\W+reserved|redistribution|warrant|endorse|as\W+is", re.I)
+#: Comment marks at the start of a line.
+_MARGIN = re.compile(r"^[ \t]*[/*#;%<>|!-]+", re.M)
+_PARAGRAPH = re.compile(r"\n\s*\n")
+_SENTENCE = re.compile(r"\S.*?(?:[.:;!?](?= )|$)")
 #: Names that need no rule, since one sentence with a version states the licence.
 _STATED = re.compile(r"(?:SPDX:|(?:Apache|[AL]?GPL|MPL|CC-[A-Z-]+)-\d)")
 
 
 def license_sentences(text: str) -> list[str]:
     """Identifiers of the known licence sentences of a text, in order; ``Unknown`` for others that name a licence."""
-    found = []
     if not _CUE.search(text):
-        return found
-    for sentence in _END.split(text):
-        if not _CUE.search(sentence):
-            continue
-        plain = " ".join(sentence.lower().replace("licence", "license").split())
-        hits = ((m.start(), name.format(*m.groups()).rstrip(".")) for name, pattern in _PATTERNS if (m := pattern.search(plain)))
-        # of several readings of the same words, the first listed is the most specific
-        names = list({start: name for start, name in reversed(list(hits))}.items())
-        found += [name for _, name in sorted(names)] or (["Unknown"] if "license" in plain else [])
-    return found
+        return []
+    # the one letter whose lower case is longer would shift all places after it
+    text = _MARGIN.sub("", text).replace("\u0130", "I")
+    paragraphs = [" ".join(part.split()) for part in _PARAGRAPH.split(text)]
+    written = " ".join(paragraphs)
+    plain = written.lower().replace("licence", "license")
+    hits = {}
+    for name, pattern in _PATTERNS:
+        # identifiers of SPDX tags keep their case
+        for m in pattern.finditer(written if name.startswith("SPDX:") else plain):
+            # of several readings of the same words, the first listed is the most specific
+            hits.setdefault(m.start(), (m.end(), name.format(*m.groups()).rstrip(".")))
+    starts = sorted(hits)
+    ends = list(accumulate((hits[k][0] for k in starts), max))
+    found, begin = [(k, hits[k][1]) for k in starts], 0
+    for paragraph in paragraphs:
+        end = begin + len(paragraph)
+        for m in _SENTENCE.finditer(plain[begin:end]):
+            before = bisect_left(starts, begin + m.end())
+            if "license" in m[0] and not (before and ends[before - 1] > begin + m.start()):
+                found.append((begin + m.start(), "Unknown"))
+        begin = end + 1
+    return [name for _, name in sorted(found)]
+
+
+def _stated(sentence: str) -> list[str]:
+    """The licences that a single sentence states: all parts of an SPDX expression, each with its exception."""
+    if not _STATED.match(sentence):
+        return []
+    return [part.strip("()") for part in re.split(" (?:AND|OR) ", sentence.removeprefix("SPDX:"))]
 
 
 def licenses_of(sentences: list[str]) -> list[str]:
     """The licences that a sequence of sentence identifiers amounts to, in order of their first sentence."""
-    found = [(k, s.removeprefix("SPDX:")) for k, s in enumerate(sentences) if _STATED.match(s)]
+    found = [(k, name) for k, s in enumerate(sentences) for name in _stated(s)]
     left = dict(enumerate(sentences))
     for name, rule in RULES:
         while True:
@@ -90,7 +122,7 @@ def licenses_of(sentences: list[str]) -> list[str]:
             found.append((places[0], name))
             for k in places:
                 del left[k]
-    return list(dict.fromkeys(name for _, name in sorted(found)))
+    return list(dict.fromkeys(name for _, name in sorted(found, key=lambda place: place[0])))
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
