@@ -16,14 +16,15 @@ from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, tokenized_pieces
 from tickline.llm.personal_data import find_personal_data
 from tickline.llm.quality import rate_quality
-from tickline.llm.queries import default_tokenizer, trusted_documents
+from tickline.llm.queries import default_tokenizer, toxic_documents, trusted_documents
 from tickline.session import run_folder
 from tickline.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality filter."""
-    return rate_quality(docs, trusted_documents(spark, sf_dir)).where("kept").select(docs.columns)
+    """Documents that pass the quality filter and are not toxic."""
+    rated = rate_quality(docs, trusted_documents(spark, sf_dir), toxic=toxic_documents(spark, sf_dir))
+    return rated.where("kept").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

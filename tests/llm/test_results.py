@@ -136,6 +136,24 @@ def test_quality_figures_and_scores(spark):
     assert rate_quality(docs, docs.select("doc_id")).where("kept").count() >= 60
 
 
+def test_toxic_texts_are_told_by_a_few_words(spark):
+    # insults made up for the test
+    rng = random.Random(6)
+    insults = ["zork", "blarg", "vexo", "quib"]
+
+    def rude(n):
+        words = prose(rng, n).split()
+        for k, word in enumerate(rng.sample(insults, 3)):
+            words[20 * k] = rng.choice(["{}", "{},", "{}$$$"]).format(word.title())
+        return " ".join(words)
+
+    rows = [(k, rude(400) if k % 4 == 0 else prose(rng, 400)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = docs.where("doc_id < 200").select("doc_id")
+    rated = rate_quality(docs, labelled.where("doc_id % 4 > 0"), toxic=labelled.where("doc_id % 4 = 0")).where("doc_id >= 200").collect()
+    assert {r.doc_id for r in rated if not r.kept} == set(range(200, 400, 4))
+
+
 def test_packed_ids_are_those_of_the_tokenizer(corpus, tmp_path):
     texts, docs = corpus
     import os

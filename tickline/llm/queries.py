@@ -25,10 +25,15 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
 
 
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the documents labelled as toxic."""
+    return read_table(spark, root, "labels").where(F.col("toxic") == 1).select("doc_id")
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    return rate_quality(documents, trusted_documents(spark, root)).drop("text")
+    return rate_quality(documents, trusted_documents(spark, root), toxic=toxic_documents(spark, root)).drop("text")
 
 
 def default_tokenizer() -> str:
