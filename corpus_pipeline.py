@@ -28,11 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("key").alias("doc_id")).distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    # an id that comes with several texts, or several times, still gives one document
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, the one with the smallest id; null ids come last."""
+    # an id may be missing or stand for several texts, so the text is part of the key
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
+    known = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(known, key="_row").where("kept")
+    kept = groups.select(F.col("key").alias("_row"), (F.col("n_shingles") == 0).alias("_wordless")).distinct()
+    # rows that repeat id and text are copies, unless they have no words to compare
+    copy = F.when(F.col("_wordless"), F.monotonically_increasing_id())
+    return known.join(kept, "_row").withColumn("_copy", copy).dropDuplicates(["_row", "_copy"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
