@@ -17,6 +17,7 @@ from tickline.llm.personal_data import KINDS, find_personal_data
 from tickline.llm.quality import rate_quality
 from tickline.llm.repeats import remove_repeats
 from tickline.llm.tokens import read_tokenizer
+from tickline.llm.word_bpe import decode_ids, encode_texts, read_word_bpe
 from tickline.sources.tables import read_table
 
 
@@ -100,3 +101,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that every document states, and its licence sentences."""
     return find_licenses(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids under a tokenizer that marks word ends, and of the text they decode to."""
+    tokenizer = read_word_bpe(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer)
+    decoded = decode_ids(encoded.drop("text"), tokenizer)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -25,7 +25,7 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -43,7 +43,7 @@ def encoder(tokenizer: str) -> tiktoken.Encoding:
     model, special = spec["model"], {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     if model.get("type") != "BPE" or "ByteLevel" not in json.dumps(spec.get("pre_tokenizer")) or spec.get("normalizer"):
         raise ValueError("a byte-level BPE without normalizer is needed")
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model["merges"]]
     order = [model["vocab"][token] for token in merged]
