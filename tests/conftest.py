@@ -23,7 +23,7 @@ sys.path.insert(0, ROOT)
 # Spark's Python workers import the library, too
 os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
-TABLES = ["watchlist", "quote_polls", "tick_topic", "tick_store", "offset_commits"]
+TABLES = ["watchlist", "quote_polls", "tick_topic", "poll_topic", "tick_store", "offset_commits"]
 
 
 def data_dir() -> str:

@@ -42,6 +42,10 @@ CASES = [
     ("null", "malformed", None),
     ('"text"', "malformed", None),
     ('{' + A + '} trailing', "malformed", None),
+    ('{' + A + '}],[{"b":2}', "malformed", None),
+    ('{' + A + '},{"_end_of_message":"x"}],[{"b":2}', "malformed", None),
+    ('{' + A + '},{' + A + '}', "malformed", None),
+    ('{' + A + ',"_end_of_message":"x"}', None, lambda r: r.symbol == "A"),
     ("{}", "missing_time", None),
     ('{"price":"x"}', "missing_time", None),
     ('{"price":"x","symbol":"A","timestamp":"2024-01-02T14:30:00Z"}', None, lambda r: r.price is None),

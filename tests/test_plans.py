@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import formatted_plan
 
-from tickline.plans import poll_reports, storage_jobs, store_reports, topic_reports
+from tickline.plans import performance_reports, poll_reports, storage_jobs, store_reports, topic_reports
 
 JOBS = {
     **{n: getattr(topic_reports, n) for n in [
@@ -20,6 +20,8 @@ JOBS = {
     **{n: getattr(poll_reports, n) for n in [
         "drop_failed_quotes", "successful_ticks", "poll_failure_report", "poll_gap_report", "stale_quote_runs",
         "quote_snapshot", "active_watchlist", "watchlist_hygiene"]},
+    **{n: getattr(performance_reports, n) for n in ["hourly_price_grid", "daily_movers", "watchlist_performance", "symbol_risk_report"]},
+    "pipeline_latency": topic_reports.pipeline_latency,
     "symbol_range_scan": storage_jobs.symbol_range_scan,
 }
 

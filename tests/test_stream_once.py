@@ -6,6 +6,7 @@ import pytest
 from conftest import bag, formatted_plan
 from pyspark.sql import functions as F
 
+from tickline.plans.storage_jobs import read_back_messages
 from tickline.plans import stream_jobs, topic_reports
 from tickline.schema import TICK_COLUMNS
 from tickline.sinks.store import ensure_tick_table
@@ -115,12 +116,33 @@ def test_sweeps_that_arrive_newest_first_are_all_polled(spark, small_tables, scr
         parts.where(F.col("part") == k).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/polls")
     stream = spark.readStream.schema(polls.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/polls")
     seen = []
-    producer.start_sweep_stream(stream, polls, read_table(spark, small_tables, "watchlist"), f"{scratch}/checkpoint",
+    producer.start_sweep_stream(stream, lambda: polls, lambda: read_table(spark, small_tables, "watchlist"), f"{scratch}/checkpoint",
                                 lambda answers, _: seen.extend(answers.select("poll_id", "symbol").collect()), partitions=4).awaitTermination()
     whole = stream_jobs.quote_poll_stream(spark, small_tables).select("poll_id", "symbol").collect()
     assert bag(seen) == bag(whole)
 
 
+def test_sweeps_that_arrive_while_the_producer_runs_are_polled(spark, small_tables, scratch):
+    polls = read_table(spark, small_tables, "quote_polls")
+    middle = polls.agg(F.percentile_approx("poll_id", 0.5)).first()[0]
+    early, late = polls.where(F.col("poll_id") <= middle), polls.where(F.col("poll_id") > middle)
+    early.write.parquet(f"{scratch}/polls")
+    table = lambda name, path: lambda: spark.read.schema(polls.schema).parquet(path) if name is None else read_table(spark, small_tables, name)
+    stream = spark.readStream.schema(polls.schema).parquet(f"{scratch}/polls")
+    running = producer.start_producer(stream, table(None, f"{scratch}/polls"), table("watchlist", None), f"{scratch}/topic", f"{scratch}/checkpoint",
+                                      trigger={"processingTime": "1 second"}, partitions=4)
+    try:
+        running.processAllAvailable()
+        before = read_back_messages(spark, f"{scratch}/topic", "quote_ticks").count()
+        late.write.mode("append").parquet(f"{scratch}/polls")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    found = read_back_messages(spark, f"{scratch}/topic", "quote_ticks").collect()
+    assert 0 < before < len(found)
+    assert bag(found) == bag(stream_jobs.produce_quote_messages(spark, small_tables).collect())
+
+
 def test_only_the_wanted_sweeps_are_deduplicated(spark, small_tables):
     polls = read_table(spark, small_tables, "quote_polls")
     answers = producer.sweep_answers(polls.select("poll_id").limit(1), polls, read_table(spark, small_tables, "watchlist"))

@@ -6,10 +6,12 @@ whole-stage code generation on the executors, for batches and streams alike.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickline.schema import MESSAGE_PARSE_SCHEMA
+from tickline.schema import END_KEY, MESSAGE_PARSE_SCHEMA
 
 #: ``to_json`` options for messages: microsecond UTC timestamps with an
 #: offset, and nulls written out rather than dropped.
@@ -19,6 +21,9 @@ JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# The word that closes a message while it is parsed, a new one in every process.
+_END = uuid.uuid4().hex
+
 # Characters JSON allows around a document.
 _JSON_SPACE = " \t\n\r"
 
@@ -39,13 +44,15 @@ def encode_value(time: Column, symbol: Column, price: Column, volume: Column, hi
 
 
 def parse_message(value: Column) -> Column:
-    """Parse message bytes against the fixed message schema, as the only element of an array.
+    """Parse message bytes against the fixed message schema, as the first of two elements of an array.
 
-    In brackets, text after a complete object makes a second element or an
-    error, so it is noticed; a single object gives exactly one element.
+    The second is an object with a word that no sender knows.  It is only found
+    there if the text before it is one object and nothing else: a text with more
+    in it adds elements, and one that closes the array itself hides the word.
     """
-    listed = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    return F.from_json(listed, f"array<struct<{MESSAGE_PARSE_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    end = F.lit(f',{{"{END_KEY}":"{_END}"}}]')
+    listed = F.concat(F.lit("["), value.cast("string"), end)
+    return F.from_json(listed, f"array<struct<{MESSAGE_PARSE_SCHEMA}, {END_KEY}: string>>", {"allowSingleQuotes": "false"})
 
 
 def variant_string(v: Column) -> Column:
@@ -69,4 +76,5 @@ def is_json_object(braced: Column, parsed: Column) -> Column:
 
     ``braced`` is ``is_braced`` of the text and ``parsed`` its ``parse_message``.
     """
-    return braced & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
+    ended = F.get(parsed, F.lit(1))[END_KEY] == _END
+    return braced & (F.size(parsed) == 2) & ended & F.get(parsed, F.lit(0)).isNotNull()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.plans import poll_reports, storage_jobs, store_reports, stream_jobs, topic_reports
+from tickline.plans import performance_reports, poll_reports, recovery_jobs, storage_jobs, store_reports, stream_jobs, topic_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +78,13 @@ JOBS: dict[str, Job] = {
     "quote_poll_stream": stream_jobs.quote_poll_stream,
     "produce_quote_messages": stream_jobs.produce_quote_messages,
     "poll_to_store_service": stream_jobs.poll_to_store_service,
+    "refresh_daily_summary": stream_jobs.refresh_daily_summary,
+    "hourly_price_grid": performance_reports.hourly_price_grid,
+    "backfill_skipped_records": recovery_jobs.backfill_skipped_records,
+    "republish_lost_polls": recovery_jobs.republish_lost_polls,
+    "redrive_quarantine": recovery_jobs.redrive_quarantine,
+    "pipeline_latency": topic_reports.pipeline_latency,
+    "watchlist_performance": performance_reports.watchlist_performance,
+    "daily_movers": performance_reports.daily_movers,
+    "symbol_risk_report": performance_reports.symbol_risk_report,
 }

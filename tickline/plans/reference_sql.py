@@ -2,9 +2,9 @@
 
 The ``.sql`` files beside this module restate each job's result over views
 named after the tables, without Spark; tests compare the Spark jobs with
-them.  ``message_checks.sql`` restates decoding, conforming and validation
-once, as common table expressions that query files pull in through the
-``{message_checks}`` placeholder.
+them.  Files in ``FRAGMENTS`` hold common table expressions, which query files
+pull in through their name in braces: ``message_checks.sql`` restates decoding,
+conforming and validation, ``daily_changes.sql`` the closing prices.
 """
 
 from __future__ import annotations
@@ -28,14 +28,18 @@ SHARED = {
 }
 
 #: SQL files that are building blocks or cover only some columns of a query.
-NOT_QUERIES = {"message_checks", "stored_ticks", "published_store", "ingest_ticks_to_store", "batch_audit_counts"}
+FRAGMENTS = {"message_checks", "daily_changes"}
+NOT_QUERIES = FRAGMENTS | {"stored_ticks", "published_store", "ingest_ticks_to_store", "batch_audit_counts"}
 
 
 def load(name: str) -> str:
-    """The statement in ``<name>.sql`` with the shared message checks filled in."""
+    """The statement in ``<name>.sql`` with shared fragments filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{message_checks}" in text:
-        text = text.replace("{message_checks}", (SQL_DIR / "message_checks.sql").read_text().strip())
+    shared = {f: (SQL_DIR / f"{f}.sql").read_text().strip() for f in FRAGMENTS}
+    # the same checks over the topic that polls are published to
+    shared["poll_message_checks"] = shared["message_checks"].replace("FROM tick_topic", "FROM poll_topic")
+    for fragment, content in shared.items():
+        text = text.replace("{" + fragment + "}", content)
     return text
 
 

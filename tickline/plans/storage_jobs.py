@@ -112,9 +112,9 @@ def read_back_messages(spark: SparkSession, topic_path: str, topic: str) -> Data
     return conform_ticks(decode_ticks(recs)).select("key", *TICK_COLUMNS)
 
 
-def publish_ticks_job(ticks: DataFrame, topic_path: str, topic: str = TICK_TOPIC) -> None:
+def publish_ticks_job(ticks: DataFrame, topic_path: str, topic: str = TICK_TOPIC, sequence: int | None = None) -> None:
     """Encode ticks as keyed JSON messages and append them to a topic."""
-    publish(encode_ticks(ticks).select("key", "value"), topic_path, topic)
+    publish(encode_ticks(ticks).select("key", "value"), topic_path, topic, sequence=sequence)
 
 
 def publish_ticks(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.codec import encode_value
 from tickline.functions.timefn import chunk_of, floor_instant, hour_start, utc_date
+from tickline.operators.closes import is_finite
 from tickline.operators.latest import newest_n, tick_order
 from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sources.tables import read_table
@@ -25,11 +26,6 @@ def _store(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "tick_store")
 
 
-def is_finite(c: Column) -> Column:
-    """True for a number that is neither null, NaN nor infinite."""
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
 def daily_last(ticks: DataFrame) -> DataFrame:
     """The last tick per symbol and UTC day; its running values close the day."""
     g = ticks.groupBy("symbol", utc_date("time").alias("day")).agg(F.max(tick_order()).alias("t"))

@@ -23,7 +23,7 @@ from tickline.sinks.store import STORED_COLUMNS, ForeignCheckpointError, TickSto
 from tickline.sources.tables import read_table, table_glob
 from tickline.sources.topic import subscribe
 from tickline.streaming.ingest import IngestOptions, read_quarantine, start_ingest
-from tickline.streaming.producer import start_producer, start_sweep_stream
+from tickline.streaming.producer import Table, start_producer, start_sweep_stream
 from tickline.streaming.queries import (
     PROGRESS_SCHEMA,
     daily_close_watermarked,
@@ -39,6 +39,7 @@ from tickline.streaming.queries import (
     start_file_sink,
 )
 from tickline.streaming.service import start_service
+from tickline.streaming.summary import DailySummary, start_summary
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 
@@ -111,6 +112,15 @@ def stream_daily_close(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def refresh_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep a stored daily price summary current as ticks stream in; the summary after the stream."""
+    work = run_folder(spark, "daily-summary")
+    summary = DailySummary(spark, f"{work}/summary")
+    summary.build(read_table(spark, tables, "tick_store"))
+    _run(start_summary(_topic_stream(spark, tables), summary, f"{work}/checkpoint", partitions=_cores(spark)))
+    return summary.read()
+
+
 def _store_with_history(spark: SparkSession, tables: str, purpose: str) -> tuple[TickStore, str]:
     work = run_folder(spark, purpose)
     store = ensure_tick_table(spark, f"{work}/store")
@@ -213,6 +223,10 @@ def _polls_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.readStream.schema(polls.schema).parquet(table_glob(tables, "quote_polls"))
 
 
+def _table(spark: SparkSession, tables: str, name: str) -> Table:
+    return lambda: read_table(spark, tables, name)
+
+
 def quote_poll_stream(spark: SparkSession, tables: str) -> DataFrame:
     """One row per sweep and symbol active at the sweep's instant, with the provider's answer."""
     work = run_folder(spark, "poll-stream")
@@ -221,8 +235,8 @@ def quote_poll_stream(spark: SparkSession, tables: str) -> DataFrame:
     def write_answers(answers: DataFrame, batch_id: int) -> None:
         answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
-    _run(start_sweep_stream(_polls_stream(spark, tables), read_table(spark, tables, "quote_polls"),
-                            read_table(spark, tables, "watchlist"), f"{work}/checkpoint", write_answers,
+    _run(start_sweep_stream(_polls_stream(spark, tables), _table(spark, tables, "quote_polls"),
+                            _table(spark, tables, "watchlist"), f"{work}/checkpoint", write_answers,
                             partitions=_cores(spark)))
     return spark.read.parquet(out).drop("batch")
 
@@ -230,8 +244,8 @@ def quote_poll_stream(spark: SparkSession, tables: str) -> DataFrame:
 def produce_quote_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Producer job: sweep the watchlist, drop failures, publish keyed JSON ticks; the topic read back."""
     work = run_folder(spark, "producer")
-    _run(start_producer(_polls_stream(spark, tables), read_table(spark, tables, "quote_polls"),
-                        read_table(spark, tables, "watchlist"), f"{work}/topic", f"{work}/checkpoint",
+    _run(start_producer(_polls_stream(spark, tables), _table(spark, tables, "quote_polls"),
+                        _table(spark, tables, "watchlist"), f"{work}/topic", f"{work}/checkpoint",
                         partitions=_cores(spark)))
     return read_back_messages(spark, f"{work}/topic", TICK_TOPIC)
 
@@ -240,7 +254,7 @@ def poll_to_store_service(spark: SparkSession, tables: str) -> DataFrame:
     """Set up the store, run producer and consumer until the sweeps are exhausted; the final store."""
     work = run_folder(spark, "service")
     svc = start_service(
-        spark, _polls_stream(spark, tables), read_table(spark, tables, "quote_polls"), read_table(spark, tables, "watchlist"),
+        spark, _polls_stream(spark, tables), _table(spark, tables, "quote_polls"), _table(spark, tables, "watchlist"),
         store_path=f"{work}/store", topic_path=f"{work}/topic", work=work, quarantine_path=f"{work}/quarantine",
         partitions=_cores(spark),
     )

@@ -327,6 +327,25 @@ def reconcile_polls_topic(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def pipeline_latency(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+    """Per symbol, how long ticks take from a successful poll to the topic, and how many polls never arrive.
+
+    A poll's tick is the accepted record with its symbol and time that arrived
+    first.  The quantiles come from one mergeable sketch per symbol, with a rank
+    error of at most 1/``accuracy``, so no symbol's delays are gathered or sorted.
+    """
+    polls = _successful_polls(spark, tables).select("symbol", F.col("observed_at").alias("time"))
+    ticks = accepted_ticks(read_table(spark, tables, "poll_topic"), topic=None, distinct=False)
+    arrivals = ticks.groupBy("symbol", "time").agg(F.min("timestamp").alias("arrived"))
+    delay = seconds_between("arrived", "time")
+    found = polls.join(arrivals, ["symbol", "time"], "left").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count(F.when(F.col("arrived").isNull(), F.lit(1))).alias("missing"),
+        F.percentile_approx(delay, F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy).alias("q"),
+    )
+    return found.select("symbol", "polls", "missing", *(F.get("q", F.lit(i)).alias(p) for i, p in enumerate(["p50", "p90", "p99"])))
+
+
 def current_quotes_all_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Current quote per symbol over stored history and the live topic together.
 

@@ -42,6 +42,9 @@ MESSAGE_PARSE_SCHEMA = (
     "`52week_change`: double, `_52WeekChange`: double, change_percent: double"
 )
 
+#: Key of the object that closes a message while it is parsed, see ``parse_message``.
+END_KEY = "_end_of_message"
+
 #: Raw record of a message topic, as a broker source delivers it.
 TOPIC_RECORD_SCHEMA = T.StructType(
     [

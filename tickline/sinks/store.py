@@ -54,6 +54,8 @@ STORE_SCHEMA = T.StructType(
         T.StructField("symbol", T.StringType(), True),
         *[T.StructField(m, T.DoubleType(), True) for m in MEASURES],
         T.StructField("batch_id", T.LongType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
         T.StructField("chunk", T.DateType(), True),
         T.StructField("commit", T.StringType(), True),
     ]
@@ -61,6 +63,9 @@ STORE_SCHEMA = T.StructType(
 
 STORED_COLUMNS = [*TICK_COLUMNS, "chunk"]
 
+#: The topic record a stored tick came from, where the writer told it.
+ORIGIN = ["partition", "offset"]
+
 
 #: Columns that every stored tick has.
 REQUIRED = ["time", "symbol"]
@@ -177,12 +182,11 @@ class TickStore:
             keep = keep & ~replaced
         return keep
 
-    def read(self, with_commit: bool = False) -> DataFrame:
-        """Every visible stored row with ``chunk`` (and ``batch_id``, ``commit`` when asked)."""
+    def read(self, with_commit: bool = False, with_origin: bool = False) -> DataFrame:
+        """Every visible stored row with ``chunk`` and ``batch_id`` (and ``commit``, or the record it came from, when asked)."""
         self.refresh()
         df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path).where(self.visible())
-        cols = [*STORED_COLUMNS, "batch_id", "commit"] if with_commit else [*STORED_COLUMNS, "batch_id"]
-        return df.select(*cols)
+        return df.select(*STORED_COLUMNS, "batch_id", *(["commit"] if with_commit else []), *(ORIGIN if with_origin else []))
 
     def as_view(self, name: str) -> None:
         """Register the visible rows as a temporary view for SQL.
@@ -211,7 +215,7 @@ class TickStore:
 
     # -- writing --------------------------------------------------------
     def write(self, ticks: DataFrame, commit: str | None = None, ranges: int | None = None) -> str:
-        """Write tick rows (tick columns, optional ``batch_id``) under one commit; returns its name.
+        """Write tick rows (tick columns, optional ``batch_id`` and record) under one commit; returns its name.
 
         The rows' chunks are derived from their own time, so a tick weeks
         late goes to the chunk of its time.  A tick without time or symbol
@@ -222,7 +226,8 @@ class TickStore:
         name = commit or f"bulk-{uuid.uuid4().hex[:12]}"
         batch = F.col("batch_id").cast("bigint") if "batch_id" in ticks.columns else F.lit(None).cast("bigint")
         required = [_required(c) if c in REQUIRED else F.col(c) for c in TICK_COLUMNS]
-        rows = ticks.select(*required, batch.alias("batch_id")).withColumns(
+        origin = [c for c in ORIGIN if c in ticks.columns]
+        rows = ticks.select(*required, batch.alias("batch_id"), *origin).withColumns(
             {"chunk": chunk_of("time", self.chunk_days), "commit": F.lit(name)})
         # a micro-batch has a session of its own
         ticks.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -286,7 +291,7 @@ class TickStore:
         """
         limit = closed_before if isinstance(closed_before, date) and not isinstance(closed_before, datetime) else instant_date(closed_before)
         last_closed = limit - timedelta(days=self.chunk_days)
-        rows = self.read(with_commit=True).where(F.col("chunk") <= F.lit(last_closed))
+        rows = self.read(with_commit=True, with_origin=True).where(F.col("chunk") <= F.lit(last_closed))
         binding = F.when(F.col("commit").rlike(STREAM_COMMIT.pattern), F.substring_index("commit", "-", 1)).otherwise(F.col("commit"))
         newest = rows.groupBy("chunk", binding.alias("binding")).agg(F.max("commit").alias("commit"))
         changed = newest.groupBy("chunk").agg(F.collect_list("commit").alias("commits")).where(

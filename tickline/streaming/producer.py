@@ -27,13 +27,22 @@ from tickline.streaming.conf import state_partitions
 from tickline.streaming.once import once
 from tickline.sources.provider import CallableQuoteProvider, TableQuoteProvider, active_symbols
 
+#: Reads a table as it is now, with the files that came since it was last read.
+Table = Callable[[], DataFrame]
+
+
 def sweep_answers(sweep_ids: DataFrame, responses: DataFrame, watchlist: DataFrame) -> DataFrame | None:
     """One row per (poll_id, active symbol) of the given sweeps with the provider's answer.
 
     Responses may be logged twice.  Those of other sweeps are left out before
     repeats are removed, so only the given sweeps' responses are shuffled on.
+    Sweep numbers grow with time, so their bounds spare the scan most of the
+    history.
     """
-    mine = responses.join(sweep_ids.select("poll_id").distinct(), "poll_id", "left_semi").dropDuplicates(["response_id"])
+    first, last = sweep_ids.agg(F.min("poll_id"), F.max("poll_id")).first()
+    if first is None:
+        return None
+    mine = responses.where(F.col("poll_id").between(first, last)).join(sweep_ids.select("poll_id").distinct(), "poll_id", "left_semi").dropDuplicates(["response_id"])
     sweeps = sweep_instants(mine)
     bounds = day_bounds(sweeps)
     if bounds is None:
@@ -54,16 +63,17 @@ def answers_to_messages(answers: DataFrame) -> DataFrame:
     return ticks.select(F.col("symbol").cast("binary").alias("key"), encode_value(*[F.col(c) for c in TICK_COLUMNS]).alias("value"))
 
 
-def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame, checkpoint: str,
+def start_sweep_stream(polls_stream: DataFrame, responses: Table, watchlist: Table, checkpoint: str,
                        handle: Callable[[DataFrame, int], None], trigger: dict | None = None,
                        name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Run ``handle(answers, batch_id)`` for the sweeps of each micro-batch.
 
     A sweep's rows may come in several micro-batches and in any order; it is
-    handled once, in the first of them.
+    handled once, in the first of them.  Responses and watchlist are read afresh
+    each time, so sweeps and entries that arrive while the stream runs count.
     """
     def on_batch(sweeps: DataFrame, batch_id: int) -> None:
-        answers = sweep_answers(sweeps.select(F.col("offset").alias("poll_id")), responses, watchlist)
+        answers = sweep_answers(sweeps.select(F.col("offset").alias("poll_id")), responses(), watchlist())
         if answers is not None:
             handle(answers, batch_id)
 
@@ -76,7 +86,7 @@ def start_sweep_stream(polls_stream: DataFrame, responses: DataFrame, watchlist:
         return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_producer(polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame, topic_target: str,
+def start_producer(polls_stream: DataFrame, responses: Table, watchlist: Table, topic_target: str,
                    checkpoint: str, topic: str = TICK_TOPIC, format: str = "parquet",
                    trigger: dict | None = None, sequence_base: int = 0, name: str | None = None,
                    partitions: int | None = None) -> StreamingQuery:

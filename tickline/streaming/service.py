@@ -19,7 +19,7 @@ from tickline.sinks import fs
 from tickline.sinks.store import TickStore, ensure_tick_table
 from tickline.sources.topic import subscribe
 from tickline.streaming.ingest import IngestOptions, start_ingest
-from tickline.streaming.producer import start_producer
+from tickline.streaming.producer import Table, start_producer
 
 
 @dataclass
@@ -54,7 +54,7 @@ class Service:
                 q.stop()
 
 
-def start_service(spark: SparkSession, polls_stream: DataFrame, responses: DataFrame, watchlist: DataFrame,
+def start_service(spark: SparkSession, polls_stream: DataFrame, responses: Table, watchlist: Table,
                   store_path: str, topic_path: str, work: str, quarantine_path: str,
                   producer_trigger: dict | None = None, consumer_trigger: dict | None = None,
                   partitions: int | None = None) -> Service:
