@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tickline.llm import near_duplicates
+from tickline.llm import decontaminate, near_duplicates
 from tickline.llm.boosting import BoostedTrees
 from tickline.llm.components import connected_components
 from tickline.llm.decontaminate import build_index, find_passages
@@ -113,6 +113,20 @@ def test_passages_match_all_windows(spark, corpus):
         assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(names))
 
 
+@pytest.mark.parametrize("blocks", [1, 2, 100])
+def test_repeated_rows_stay_however_many_blocks_a_benchmark_has(spark, corpus, monkeypatch, blocks, tmp_path):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 10)
+    monkeypatch.setattr(decontaminate, "PASS_BLOCKS", blocks)
+    texts, docs = corpus
+    for _ in range(2):
+        docs.where("doc_id < 20").coalesce(1).write.mode("append").parquet(str(tmp_path / "twice"))
+    items = spark.createDataFrame([(k, " ".join(texts[k].split()[:12])) for k in range(5)], "item_id long, text string")
+    found = find_passages(build_index(spark.read.parquet(str(tmp_path / "twice"))), items).collect()
+    assert sorted(r.key for r in found) == sorted([*range(20)] * 2)
+    once = {r.key: (r.n_hit, r["items"]) for r in find_passages(build_index(docs), items).collect()}
+    assert all((r.n_hit, r["items"]) == once[r.key] and [h.start for h in r.hits] == sorted(h.start for h in r.hits) for r in found)
+
+
 def test_slop_finds_passages_with_a_word_inserted(spark):
     docs = spark.createDataFrame([(1, "so a b c x d e f it goes"), (2, "f e d c b a")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "a b c d e f")], "item_id long, text string")
@@ -136,6 +150,15 @@ def test_quality_figures_and_scores(spark):
     assert rate_quality(docs, docs.select("doc_id")).where("kept").count() >= 60
 
 
+def test_clean_texts_are_kept_whether_their_label_was_known_or_not(spark):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(k, prose(rng, rng.randrange(30, 200))) for k in range(400)], "doc_id long, text string")
+    for known in (1, 4, 30, 200):
+        kept = {r.doc_id for r in rate_quality(docs, docs.where(f"doc_id < {known}").select("doc_id")).where("kept").collect()}
+        share = lambda ids: len(kept & set(ids)) / len(ids)
+        assert share(range(known)) >= 0.98 and share(range(known, 400)) >= 0.98
+
+
 def test_toxic_texts_are_told_by_a_few_words(spark):
     # insults made up for the test
     rng = random.Random(6)

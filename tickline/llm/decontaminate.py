@@ -9,26 +9,31 @@ steps.  With ``slop``, words may also lie that many positions off their place,
 which finds passages with words inserted, dropped or swapped.
 
 Segments are independent, so no list of a frequent word is ever gathered in one
-task.  The benchmark is searched for in blocks of bounded size, each broadcast
-to all segments; the stored index serves them all.
+task.  The benchmark is broadcast in blocks of bounded size, and one pass over the
+segments searches for many blocks; only a very large benchmark takes more passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickline.llm.tables import stored as written
 from tickline.llm.words import ALPHANUMERIC, find_words, slices
 from tickline.session import run_folder
 
-#: Text of one segment, and words of one block of phrases.
+#: Text of one segment, words of one block of phrases, and blocks searched for in one pass over the index.
 SEGMENT_BYTES = 4 << 20
 BLOCK_WORDS = 200_000
+PASS_BLOCKS = 16
 #: Positions left free between two texts, so that no phrase reaches into the next.
 GAP = 1 << 10
 
@@ -43,8 +48,10 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     kind = docs.schema[key].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, text, SEGMENT_BYTES):
+                segment += 1
                 words = find_words(part.column(text), ALPHANUMERIC)
                 hashes = words.hashes(fold_case=True)
                 begin = words.first[:-1] + GAP * np.arange(len(part))
@@ -54,11 +61,11 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 stored = [begin, words.counts, terms, np.append(first, len(order)), position[order].astype(np.int32 if len(part) * GAP + len(order) < 2**31 else np.int64)]
                 keys = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.column(key))
                 yield pa.RecordBatch.from_arrays(
-                    [keys, *(pa.array([x.tobytes()]) for x in stored), pa.array([stored[-1].itemsize], pa.int32())],
-                    ["keys", "begin", "n_words", "terms", "first", "postings", "width"],
+                    [pa.array([segment], pa.int64()), keys, *(pa.array([x.tobytes()]) for x in stored), pa.array([stored[-1].itemsize], pa.int32())],
+                    ["segment", "keys", "begin", "n_words", "terms", "first", "postings", "width"],
                 )
 
-    schema = f"keys array<{kind}>, begin binary, n_words binary, terms binary, first binary, postings binary, width int"
+    schema = f"segment long, keys array<{kind}>, begin binary, n_words binary, terms binary, first binary, postings binary, width int"
     folder = run_folder(spark, "word-index")
     docs.select(key, text).mapInArrow(index, schema).write.option("compression", "zstd").parquet(folder)
     return spark.read.parquet(folder)
@@ -136,21 +143,21 @@ def find_passages(index: DataFrame, items: DataFrame, item: str = "item_id", tex
         raise ValueError(f"window and slop must be below {GAP // 4}")
     schema = f"key {kind}, segment long, nth int, n_words long, hits array<struct<item: string, start: long, length: int>>"
 
-    def search(phrases):
+    def search(blocks):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
                     begin, words, first = read("begin", np.int64), read("n_words", np.int64), read("first", np.int64)
                     postings = read("postings", np.int32 if batch.column("width")[row].as_py() == 4 else np.int64)
-                    found = (np.zeros(0, np.int64),) * 3
-                    if len(postings) and phrases.value is not None:
-                        found = _matches(read("terms", np.uint64), first, postings, phrases.value, slop)
-                    owner = np.searchsorted(begin, found[2], side="right") - 1
-                    order = np.lexsort((found[0], found[1]))
                     hits = [[] for _ in begin]
-                    for phrase, at, text in zip(found[0][order], found[1][order], owner[order]):
-                        hits[text].append({"item": str(phrases.value.item[phrase]), "start": int(at - begin[text]), "length": int(phrases.value.length[phrase])})
+                    for phrases in blocks.value if len(postings) else []:
+                        phrase, start, rarest = _matches(read("terms", np.uint64), first, postings, phrases, slop)
+                        owner = np.searchsorted(begin, rarest, side="right") - 1
+                        for item, at, length, text in zip(phrases.item[phrase], start, phrases.length[phrase], owner):
+                            hits[text].append({"item": str(item), "start": int(at - begin[text]), "length": int(length)})
+                    for found in hits:
+                        found.sort(key=lambda hit: (hit["start"], hit["item"]))
                     segment = np.full(len(begin), batch.column("segment")[row].as_py())
                     columns = [pa.array(segment), pa.array(np.arange(len(begin), dtype=np.int32)), pa.array(words)]
                     kinds = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int64()), ("length", pa.int32())]))
@@ -158,15 +165,18 @@ def find_passages(index: DataFrame, items: DataFrame, item: str = "item_id", tex
 
         return run
 
-    # a segment is known by its contents, which stay the same however often it is read
-    segments = index.withColumn("segment", F.xxhash64("keys", "terms", "postings"))
-    blocks = [spark.sparkContext.broadcast(b) for b in phrase_blocks(items, item, text, window)] or [spark.sparkContext.broadcast(None)]
-    found = [segments.mapInArrow(search(block), schema) for block in blocks]
-    result = found[0]
-    for other in found[1:]:
-        result = result.unionByName(other)
-    if len(found) > 1:
-        result = result.groupBy("segment", "nth").agg(F.first("key").alias("key"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
+    blocks, passes = phrase_blocks(items, item, text, window), []
+    while (some := list(islice(blocks, PASS_BLOCKS))) or not passes:
+        sent = spark.sparkContext.broadcast(some)
+        passes.append(index.mapInArrow(search(sent), schema))
+        if len(some) == PASS_BLOCKS:
+            # more may follow, so these are searched for now and then forgotten
+            passes[-1] = written(passes[-1], "passages")
+            sent.destroy()
+    result = reduce(DataFrame.unionByName, passes)
+    if len(passes) > 1:
+        hits = F.array_sort(F.flatten(F.collect_list("hits")), lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0))
+        result = result.groupBy("segment", "nth").agg(F.first("key").alias("key"), F.first("n_words").alias("n_words"), hits.alias("hits"))
     # passages in order of their start each add the words that lie beyond the ones before
     ends = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
     end = lambda hit: F.least(hit["start"] + hit["length"], F.col("n_words"))
