@@ -293,16 +293,44 @@ NOTICES = [
     (BSD, ["BSD-2-Clause"]),
     (BSD + BSD_NAME, ["BSD-3-Clause"]),
     ("Copyright 2020 Foo. All rights reserved.", ["All-Rights-Reserved"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+]
+
+#: Short notices and headings, as projects write them.
+SHORT_NOTICES = [
+    ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("Code released under Apache 2.0", ["Apache-2.0"]),
+    ("licensed under the GPLv3", ["GPL-3"]),
+    ("Available under the GPL-2.0 or later.", ["GPL-2-or-later"]),
+    ("Distributed under the terms of the GNU LGPL v2.1.", ["LGPL-2.1"]),
+    ("Licensed under AGPL-3.0.", ["AGPL-3"]),
+    ("BSD 3-Clause License\n\nCopyright (c) 2020, Foo", ["BSD-3-Clause"]),
+    ("Licensed under the 2-clause BSD license.", ["BSD-2-Clause"]),
+    ("The MIT License (MIT)", ["MIT"]),
+    ("MIT License\n\nCopyright (c) 2020 Foo", ["MIT"]),
+    ("Released under MIT.", ["MIT"]),
+    ("ISC License", ["ISC"]),
+    ("The Unlicense", ["Unlicense"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003", ["BSL-1.0"]),
+    ("Boost Software License - Version 1.0", ["BSL-1.0"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
+    ("This work is published under CC0 1.0 Universal.", ["CC0-1.0"]),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["GPL-3"]),
+    ("Mozilla Public License Version 2.0", ["MPL-2.0"]),
+    ("We compare the MIT License with the GPL version 3 below.", []),
+    ("He was released under mitigating terms.", []),
 ]
 
 
-@pytest.mark.parametrize("notice, licenses", NOTICES)
+@pytest.mark.parametrize("notice, licenses", NOTICES + SHORT_NOTICES)
 def test_licence_notices_in_their_official_wording(notice, licenses):
     assert licenses_of(license_sentences(notice)) == licenses
 
 
 def test_every_known_licence_sentence_has_a_notice():
-    found = {s for notice, _ in NOTICES for s in license_sentences(notice)}
+    found = {s for notice, _ in NOTICES + SHORT_NOTICES for s in license_sentences(notice)}
     for name, _ in SENTENCES:
         assert any(re.fullmatch(re.escape(name).replace(r"\{0\}", r"\d.*" if name[:4] != "SPDX" else ".*"), s) for s in found), name
 

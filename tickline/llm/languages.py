@@ -22,8 +22,8 @@ from tickline.llm.words import byte_table, find_words, slices
 BUCKET_BITS = 15
 #: About so many labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 5000
-#: Languages a text can be a mixture of, and rounds of expectation maximisation.
-MOST_LANGUAGES, ROUNDS = 3, 8
+#: Rounds of expectation maximisation.
+ROUNDS = 8
 UNDETERMINED = "und"
 
 #: Letters in lower case; everything else in ASCII counts as a space.
@@ -106,13 +106,15 @@ def _proportions(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     everything, _ = fit(np.full((len(first), len(model.names)), 1 / len(model.names)), ROUNDS)
     rank = np.argsort(np.argsort(-everything, axis=1), axis=1)
     chosen, least = None, None
-    for size in range(1, min(MOST_LANGUAGES, len(model.names)) + 1):
+    for size in range(1, len(model.names) + 1):
         start = np.where(rank < size, everything + 1e-6, 0)
         mixture, likelihood = fit(start / start.sum(axis=1, keepdims=True), 1 if size == 1 else ROUNDS // 2)
         penalised = likelihood - size * np.log(total[:, 0])
         better = np.ones(len(first), bool) if chosen is None else penalised > least
         chosen = mixture if chosen is None else np.where(better[:, None], mixture, chosen)
         least = penalised if least is None else np.maximum(least, penalised)
+        if not better.any():
+            break
     shares[present] = chosen
     return shares
 

@@ -20,6 +20,26 @@ from pyspark.sql import functions as F
 _GNU = r"(?:licensed under|under the terms of) (?:the )?gnu {} public license(?:,? as published by the free software foundation)?[,;:]? (?:either )?version (\d(?:\.\d)?)"
 _LATER = r"(?: of the license)?,? or (?:later|(?:\(?at your option\)?,? )?any later version)"
 
+_GNU_VERSION = r"(?:,? version|,?)[ -]?v?\.?(\d(?:\.[1-9])?)(?:\.0)?"
+_VERSION = r"(?: -)?(?:,? version)?[ -]?v?\.? ?(\d\.\d)"
+
+#: Short names of licences, which count in "released under ..." and as headings.
+NAMES = [
+    ("AGPL-{0}", r"(?:agpl|affero general public license)" + _GNU_VERSION),
+    ("LGPL-{0}", r"(?:lgpl|(?:lesser|library) general public license)" + _GNU_VERSION),
+    ("GPL-{0}", r"(?:gpl|general public license)" + _GNU_VERSION),
+    ("Apache-{0}", r"apache(?: software)?(?: license)?" + _VERSION),
+    ("MPL-{0}", r"(?:mpl|mozilla public license)" + _VERSION),
+    ("EPL-{0}", r"(?:epl|eclipse public license)" + _VERSION),
+    ("BSL-{0}", r"(?:bsl|boost software license)" + _VERSION),
+    ("CC0-{0}", r"(?:cc0|creative commons zero)" + _VERSION + "(?: universal)?"),
+    ("BSD-{0}-Clause", r"(?:bsd[ -])?([0234])[ -]clause(?: bsd)?"),
+    ("MIT-name", r"mit"),
+    ("ISC-name", r"isc"),
+    ("Unlicense-name", r"unlicense"),
+]
+_UNDER = r"\b(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:gnu )?"
+
 #: Known licence sentences: identifier and pattern, after normalisation.  ``{0}`` takes the pattern's first group, a version.
 SENTENCES = [
     ("SPDX:{0}", r"(?i:spdx-license-identifier): ?(\(*[\w.+:-]+\)*(?: (?:AND|OR|WITH) \(*[\w.+:-]+\)*)*)"),
@@ -41,12 +61,15 @@ SENTENCES = [
     ("MIT-grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("MIT-notice", r"the above copyright notice and this permission notice shall be included in all copies"),
     ("ISC-grant", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense-grant", r"this is free and unencumbered software released into the public domain"),
     ("BSD-grant", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-source", r"redistributions of source code must retain the above copyright notice"),
     ("BSD-binary", r"redistributions in binary form must reproduce the above copyright notice"),
     ("BSD-name", r"neither the name of .{1,400}? may be used to endorse or promote products derived from this software"),
     ("As-is", r"(?:software|work) is provided \W?as is\W?,? (?:without warranty|and the author disclaims)|provided by the copyright holders and contributors \W?as is"),
     ("Reserved", r"all rights reserved"),
+    *((name + "-or-later", _UNDER + pattern + r"(?:\+| or later| or any later version)") for name, pattern in NAMES[:3]),
+    *((name, _UNDER + pattern + r"(?! ?\.?\w*\d)\b") for name, pattern in NAMES),
 ]
 
 #: Ordered rules: a licence and the sentences it consists of, others may lie between; longer rules come first.
@@ -56,18 +79,24 @@ RULES = [
     ("MIT", ["MIT-grant", "MIT-notice"]),
     ("MIT", ["MIT-name"]),
     ("ISC", ["ISC-grant", "As-is"]),
+    ("ISC", ["ISC-name"]),
+    ("Unlicense", ["Unlicense-name"]),
+    ("Unlicense", ["Unlicense-grant"]),
     ("All-Rights-Reserved", ["Reserved"]),
 ]
 
+_HEADINGS = [(name, re.compile(r"(?:the )?(?:gnu )?" + pattern + r"(?: license)?(?: \(\w+\))?(?:[ ,-]+(?:\d+ )?[a-z]+(?: \d+\w*,)? \d{4})?(?: <?https?://\S+)?\.?")) for name, pattern in NAMES]
+#: Paragraphs beyond this length are no headings.
+_HEADING_LENGTH = 120
 _PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 #: Every known sentence has one of these.
-_CUE = re.compile(r"licen[sc]|permission|copyright|rights\W+reserved|redistribution|warrant|endorse|as\W+is", re.I)
+_CUE = re.compile(r"licen[sc]|permission|copyright|rights\W+reserved|redistribution|warrant|endorse|as\W+is|gpl|cc0|clause|unencumbered|(?:terms\W+of|under)\W+(?:the\W+)?(?:mit|isc|apache|[me]pl|bsl)\b", re.I)
 #: Comment marks at the start of a line.
 _MARGIN = re.compile(r"^[ \t]*[/*#;%<>|!-]+", re.M)
 _PARAGRAPH = re.compile(r"\n\s*\n")
 _SENTENCE = re.compile(r"\S.*?(?:[.:;!?](?= )|$)")
 #: Names that need no rule, since one sentence with a version states the licence.
-_STATED = re.compile(r"(?:SPDX:|(?:Apache|[AL]?GPL|MPL|CC-[A-Z-]+)-\d)")
+_STATED = re.compile(r"(?:SPDX:|(?:Apache|[AL]?GPL|[ME]PL|BSL|CC0|CC-[A-Z-]+)-\d|BSD-\d-Clause)")
 
 
 def license_sentences(text: str) -> list[str]:
@@ -85,6 +114,13 @@ def license_sentences(text: str) -> list[str]:
         for m in pattern.finditer(written if name.startswith("SPDX:") else plain):
             # of several readings of the same words, the first listed is the most specific
             hits.setdefault(m.start(), (m.end(), name.format(*m.groups()).rstrip(".")))
+    begin = 0
+    for paragraph in paragraphs:
+        end = begin + len(paragraph)
+        for name, pattern in _HEADINGS if len(paragraph) <= _HEADING_LENGTH else []:
+            if m := pattern.fullmatch(plain, begin, end):
+                hits.setdefault(begin, (end, name.format(*m.groups())))
+        begin = end + 1
     starts = sorted(hits)
     ends = list(accumulate((hits[k][0] for k in starts), max))
     found, begin = [(k, hits[k][1]) for k in starts], 0
