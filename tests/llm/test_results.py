@@ -239,6 +239,23 @@ def test_main_text_leaves_out_shared_and_side_text(spark):
     assert found[9] == "alone"
 
 
+def test_templates_find_articles_that_nothing_marks(spark):
+    # made-up pages in two layouts of one host, without telling elements or names; menus, teasers and last lines differ from page to page
+    menu = "<div class='k1'><a href='/a{0}'>Menu {0}</a> <a href='/b'>Contact</a></div>"
+    article = "<h1>Title {0}</h1><p>The story of number {0} is long enough to be told.</p><p>It ends {1} here.</p>"
+    layouts = [
+        f"<body><div class='k0'>{menu}<div class='q7'>{article}</div><div class='k9'>Word {{0}} of the day</div></div></body>",
+        f"<body>{menu}<table><tr><td>Seen {{0}} times<td>{article}</table><div>Set in {{0}} minutes</div></body>",
+    ]
+    rows = [(k, "http://h.example.org/" + str(k), layouts[k % 2].format(k, "z" * k)) for k in range(24)]
+    rows += [(k + 100, f"http://h{k}.example.org/", page) for k, _, page in rows[:2]]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(24):
+        assert found[k] == f"Title {k}\n\nThe story of number {k} is long enough to be told.\n\nIt ends {'z' * k} here.".replace("  ", " ")
+    # hosts of a single page have no template to tell the article by
+    assert "Menu 0" in found[100] and "Seen 1 times" in found[101]
+
+
 def test_licences_need_their_sentences_in_order(spark):
     mit = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of it. The above copyright notice and this permission notice shall be included in all copies."
     rows = [(1, mit), (2, ". ".join(reversed(mit.split(". ")))), (3, "Text.\nLicensed under the Apache License, Version 2.0."), (4, "Licensed under CC BY-NC 4.0. Under the Foo license."), (5, "No such thing.")]
