@@ -17,7 +17,7 @@ from tickline.llm.licenses import SENTENCES, find_licenses, license_sentences, l
 from tickline.llm.near_duplicates import near_duplicate_groups
 from tickline.llm.packing import place_pieces, plan_packing, tokenized_pieces
 from tickline.llm.page_text import main_text
-from tickline.llm.personal_data import base_spans, find_personal_data
+from tickline.llm.personal_data import base_spans, find_personal_data, trained_judge
 from tickline.llm.preferences import format_preferences
 from tickline.llm.quality import rate_quality
 from tickline.llm.queries import default_tokenizer
@@ -222,6 +222,23 @@ def test_personal_data_is_found_and_redacted(spark):
     assert base_spans("@" * 50_000 + "a" * 50_000) == []
 
 
+def test_unusual_forms_of_personal_data_are_learned(spark):
+    measured = trained_judge()[2]
+    assert all(precision >= 0.98 and recall >= 0.7 for precision, recall in measured.values())
+    # numbers and addresses made up for the test
+    rows = [
+        (1, "Please write to jo.doe (at) example (dot) org, or call (555) 010-9999 today.", "Please write to [EMAIL], or call [PHONE] today."),
+        (2, "The server 10[.]0[.]0[.]7 is down; jo.doe@example.org knows.", "The server [IP] is down; [EMAIL] knows."),
+        (3, "Look at example.org for order 2024-11-05 10.30 of version 2.10.3.1.7.12 @ noon.", None),
+        (4, "", None),
+        (5, None, None),
+        (6, "a" * 100_000 + " (at) example (dot) org", None),
+    ]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()}
+    assert [found[k].redacted for k in range(1, 6)] == [wanted or text for _, text, wanted in rows[:5]]
+    assert [s.base for s in found[2].spans] == [True, False] and found[5].spans == []
+
+
 def test_boosted_trees_learn_a_rule():
     rng = np.random.default_rng(3)
     features = rng.integers(0, 20, (2000, 4)).astype(float)

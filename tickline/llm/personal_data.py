@@ -1,30 +1,33 @@
 """Find and redact personal data: e-mail and IP addresses, payment cards, phone numbers.
 
 Strict patterns with checks (address parts, check digits, number of digits) give
-the base spans.  Generous patterns then propose further spans, many of them
-overlapping or wrong.  Boosted trees, trained on this corpus, judge each proposal
-by its format and its surroundings: proposals that agree with a base span serve
-as examples, those that overlap one wrongly or fail its check as counterexamples.
-A proposal is accepted from the probability on at which held-out examples are
-nearly all right.  One that is part of a longer word is a counterexample, too.  Base spans always stay.
+the base spans, which always stay.  They miss what people write to be read by
+people only, such as "jo (at) example (dot) org", and numbers without a country
+code.  Generous patterns propose such spans, many of them overlapping or wrong, and
+boosted trees judge each by its format and its surroundings.  The trees learn from
+labelled examples that are the same for every corpus, so a text gives the same spans
+wherever it stands.  A kind's threshold is the probability from which on held-out
+examples are nearly all right.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickline.llm.boosting import BoostedTrees
-from tickline.llm.tables import bounded_sample, stored
+from tickline.llm.written_forms import labelled_texts
 
 KINDS = ["email", "ip", "card", "phone"]
-#: About how many proposals the trees are trained on at most, and the precision and probability an accepted proposal needs.
-TRAINING_LIMIT = 20_000
+#: How many examples the trees see, and the precision and probability an accepted proposal needs.
+EXAMPLES = 12_000
 PRECISION, LEAST_CHANCE = 0.99, 0.9
 
 _LOCAL = "".join(map(chr, [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)])) + "._%+-"
@@ -33,11 +36,14 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_LOOSE_NUMBER = re.compile(r"[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,}")
-_AT = re.compile(r" ?(?:@|\(at\)|\[at\]) ?")
-_LOOSE_LOCAL = re.compile(r"[\w.+-]+$")
-_LOOSE_DOMAIN = re.compile(r"[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+")
-_HINT = re.compile(r"mail|phone|tel|call|fax|mobile|card|visa|address|\bip\b|host|server", re.I)
+_LOOSE_NUMBER = re.compile(r"[+(]?[0-9](?:[ ().\-/]{0,3}[0-9]){6,}")
+_LOOSE_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?: ?[(\[](?:\.|dot)[)\]] ?| ?\. ?| dot )[0-9]{1,3}){3}(?![0-9])", re.I)
+_AT = re.compile(r" ?@ ?| ?[(\[]at[)\]] ?| at ", re.I)
+_LOOSE_DOMAIN = re.compile(r"[\w-]+(?:(?:\.| ?[(\[](?:\.|dot)[)\]] ?| dot )[\w-]+)+", re.I)
+_HINTS = [
+    re.compile(words, re.I)
+    for words in (r"mail|contact|write", r"phone|tel\b|call|fax|mobile", r"card|visa", r"address|\bip\b|host|server", r"order|invoice|isbn|total|version|item|\bno\b|since|from|\bon\b")
+]
 
 Span = tuple[str, int, int]
 
@@ -79,21 +85,20 @@ def base_spans(text: str) -> list[Span]:
 
 
 def proposed_spans(text: str) -> list[Span]:
-    """Spans of generous patterns, each with the kind it looks most like."""
+    """Spans of generous patterns, each with the kind it looks most like; they may overlap."""
     found, free = [], 0
     for sign in _AT.finditer(text):
-        local = _LOOSE_LOCAL.search(text[max(free, sign.start() - 64) : sign.start()])
         domain = _LOOSE_DOMAIN.match(text, sign.end())
-        if local and domain:
-            found.append(("email", sign.start() - len(local[0]), domain.end()))
+        begin = sign.start()
+        while domain and begin > free and (text[begin - 1].isalnum() or text[begin - 1] in "_.+-"):
+            begin -= 1
+        if begin < sign.start():
+            found.append(("email", begin, domain.end()))
         free = sign.end()
-    for number in _LOOSE_NUMBER.finditer(text) if re.search("[0-9]", text) else ():
-        span = number[0]
-        if span.count(".") == 3 and _IP.fullmatch(span):
-            kind = "ip"
-        else:
-            kind = "card" if len(_digits(span)) >= 13 and span[0] != "+" else "phone"
-        found.append((kind, *number.span()))
+    if re.search("[0-9]", text):
+        found += [("ip", *m.span()) for m in _LOOSE_IP.finditer(text)]
+        for number in _LOOSE_NUMBER.finditer(text):
+            found.append(("card" if len(_digits(number[0])) >= 13 and number[0][0] != "+" else "phone", *number.span()))
     return found
 
 
@@ -101,60 +106,73 @@ def _features(text: str, span: Span) -> list[float]:
     kind, start, end = span
     content, digits = text[start:end], _digits(text[start:end])
     groups = re.findall("[0-9]+", content)
+    lengths = [*map(len, groups), 0, 0, 0]
     return [
         KINDS.index(kind),
         len(content),
         len(digits),
         len(groups),
-        max(map(len, groups), default=0),
+        max(lengths),
+        *lengths[:3],
+        lengths[len(groups) - 1] if groups else 0,
         content.count("."),
         content.count(" "),
         content.count("-"),
         content.count("/"),
+        content.count("(") + content.count("["),
+        "@" in content,
+        " dot " in content.lower(),
         content[0] in "+(",
+        content[0] == "0",
         len(set(digits)),
-        _valid(kind, content),
+        _valid(kind, ".".join(groups) if kind == "ip" else content),
         text[start - 1 : start].isalnum(),
         text[end : end + 1].isalnum(),
-        bool(_HINT.search(text, max(0, start - 30), start)),
+        *(bool(hint.search(text, max(0, start - 20), start)) for hint in _HINTS),
     ]
 
 
-def _example(text: str, span: Span, base: list[Span]) -> bool | None:
-    """Whether a proposal is an example (true) or a counterexample; None if nothing tells."""
-    if span in base:
-        return True
-    overlaps = any(start < span[2] and span[1] < end for _, start, end in base)
-    glued = text[span[1] - 1 : span[1]].isalnum() or text[span[2] : span[2] + 1].isalnum()
-    return False if overlaps or glued or not _valid(span[0], text[span[1] : span[2]]) else None
-
+@cache
+def trained_judge() -> tuple[BoostedTrees, dict[str, float], dict[str, tuple[float, float]]]:
+    """Trees, the probability a proposal of each kind needs, and each kind's precision and recall on unused examples.
 
-def _train(texts: DataFrame) -> tuple[BoostedTrees | None, float]:
-    """Trees and the probability a proposal needs; no trees if the corpus has too few examples."""
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                if proposed := proposed_spans(text):
-                    base = base_spans(text)
-                    told = ((s, _example(text, s, base)) for s in proposed)
-                    rows += [(_features(text, s), float(answer), text[s[1] : s[2]]) for s, answer in told if answer is not None]
-            columns = zip(*rows) if rows else ([], [], [])
-            kinds = pa.list_(pa.float64()), pa.float64(), pa.string()
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["features", "answer", "span"])
-
-    found = stored(texts.mapInArrow(examples, "features array<double>, answer double, span string"), "examples")
-    sample = bounded_sample(found, TRAINING_LIMIT).orderBy("span", "features", "answer").collect()
-    features, answers = np.array([r.features for r in sample], float), np.array([r.answer for r in sample])
-    fitted = np.arange(len(sample)) % 4 > 0
-    if len(set(answers[fitted])) < 2 or len(sample) < 100:
-        return None, 1.0
-    trees = BoostedTrees().fit(features[fitted], answers[fitted])
-    chance, right = trees.chance(features[~fitted]), answers[~fitted]
-    order = np.argsort(-chance)
-    precise = np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= PRECISION
-    return trees, max(LEAST_CHANCE, float(chance[order][np.flatnonzero(precise)[-1]])) if precise.any() else 2.0
+    Half of the examples fit the trees, a quarter sets the thresholds, and the rest measures both.
+    """
+    features, answers, parts, wanted = [], [], [], []
+    for nth, (text, true) in enumerate(labelled_texts(EXAMPLES)):
+        wanted += [true[0]] if true and nth % 4 == 3 else []
+        for span in proposed_spans(text):
+            features.append(_features(text, span))
+            answers.append(span == true)
+            parts.append(nth % 4)
+    features, answers, parts = np.array(features, float), np.array(answers, float), np.array(parts)
+    trees = BoostedTrees().fit(features[parts < 2], answers[parts < 2])
+    chance, thresholds, measured = trees.chance(features), {}, {}
+    for k, kind in enumerate(KINDS):
+        known, unused = ((features[:, 0] == k) & (parts == part) for part in (2, 3))
+        order = np.argsort(-chance[known])
+        precise = np.flatnonzero(np.cumsum(answers[known][order]) / np.arange(1, len(order) + 1) >= PRECISION)
+        thresholds[kind] = max(LEAST_CHANCE, float(chance[known][order][precise[-1]])) if len(precise) else 2.0
+        right = answers[unused & (chance >= thresholds[kind])]
+        measured[kind] = float(right.mean()) if len(right) else 1.0, float(right.sum()) / wanted.count(kind)
+    return trees, thresholds, measured
+
+
+def added_spans(text: str, base: list[Span], trees: BoostedTrees, thresholds: dict[str, float]) -> list[Span]:
+    """Accepted proposals that overlap neither a base span nor a likelier proposal."""
+    ordered = sorted(base, key=lambda s: s[1])
+    starts, reach = [s[1] for s in ordered], [0, *accumulate((s[2] for s in ordered), max)]
+    new = [s for s in proposed_spans(text) if reach[bisect_left(starts, s[2])] <= s[1]]
+    chances = trees.chance(np.array([_features(text, s) for s in new], float)) if new else ()
+    kept: list[tuple[float, Span]] = []
+    for span, chance in sorted(zip(new, chances), key=lambda x: x[0][1:]):
+        if chance < thresholds[span[0]]:
+            continue
+        if kept and kept[-1][1][2] > span[1]:
+            kept[-1] = max(kept[-1], (chance, span))
+        else:
+            kept.append((chance, span))
+    return [span for _, span in kept]
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -167,15 +185,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     and stays null.  Columns named like an added one are replaced.
     """
     docs = docs.drop("spans", "redacted")
-    trees, threshold = _train(docs.where(F.col(text).rlike(r"[0-9@]|[(\[]at[)\]]")).select(text))
+    trees, thresholds, _ = trained_judge()
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "spans array<struct<kind: string, start: int, end: int, base: boolean>>, redacted string"])
 
     def all_spans(content: str) -> list[dict]:
         base = base_spans(content)
-        taken = np.array([s[1:] for s in base]).reshape(-1, 2)
-        new = [s for s in proposed_spans(content) if trees and not ((taken[:, 0] < s[2]) & (s[1] < taken[:, 1])).any()]
-        if new:
-            new = [s for s, chance in zip(new, trees.chance(np.array([_features(content, s) for s in new], float))) if chance >= threshold]
+        new = added_spans(content, base, trees, thresholds)
         spans = sorted([(KINDS.index(k), s, e, True) for k, s, e in base] + [(KINDS.index(k), s, e, False) for k, s, e in new])
         return [{"kind": KINDS[k], "start": s, "end": e, "base": b} for k, s, e, b in spans]
 
