@@ -166,11 +166,12 @@ def host_templates(pages: DataFrame, page: str = "html") -> DataFrame:
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector")
     main = (F.max("n") == 1) & (F.sum("inside") >= MAIN_SHARE * F.sum("total")) & (F.sum("total") > 0)
     shared = seen.groupBy("host", "token", "kind").agg(F.count("*").alias("pages"), vector, main.alias("main")).where(F.col("pages") >= LEAST_PAGES)
-    sizes = seen.groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("all"))
+    shared = stored(shared, "shared_tokens")  # used twice, and small beside the pages
+    sizes = shared.groupBy("host").agg(F.max("pages").alias("all"))
     texts = F.collect_list(F.when(F.col("kind") == "text", F.col("token"))).alias("texts")
     slots = F.collect_list(F.when((F.col("kind") == "container") & F.col("main"), F.col("token"))).alias("slots")
     classes = shared.groupBy("host", "pages", "vector").agg(texts, slots, F.count_if(F.col("kind") != "text").alias("elements"))
-    # a text is part of the template only if nearly all pages have it; a layout may be that of fewer
+    # a text is part of the template only if it is nearly as frequent as the commonest token; a layout may be that of fewer pages
     valid = classes.where("elements > 0").join(sizes, "host").withColumn("texts", F.when(F.col("pages") >= 0.9 * F.col("all"), F.col("texts")).otherwise(F.array().cast("array<bigint>")))
     nested = valid.groupBy("host").agg(*(F.flatten(F.collect_list(c)).alias(name) for c, name in (("texts", "template"), ("slots", "slots"))))
     return nested.where((F.size("template") > 0) | (F.size("slots") > 0))
