@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.plans import performance_reports, poll_reports, recovery_jobs, storage_jobs, store_reports, stream_jobs, topic_reports
+from tickline.plans import history_jobs, performance_reports, poll_reports, recovery_jobs, storage_jobs, store_reports, stream_jobs, topic_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -87,4 +87,8 @@ JOBS: dict[str, Job] = {
     "watchlist_performance": performance_reports.watchlist_performance,
     "daily_movers": performance_reports.daily_movers,
     "symbol_risk_report": performance_reports.symbol_risk_report,
+    "thin_old_chunks": storage_jobs.thin_old_chunks,
+    "clean_tick_history": history_jobs.clean_tick_history,
+    "similar_symbols": performance_reports.similar_symbols,
+    "stream_price_alerts": stream_jobs.stream_price_alerts,
 }

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickline.functions.timefn import MICROS_PER_DAY, hour_start
 from tickline.operators.closes import daily_changes, daily_closes, is_finite
+from tickline.operators.similarity import blocks_for
+from tickline.operators.similarity import similar_symbols as most_similar
 from tickline.sources.tables import read_table
 
 
@@ -94,3 +96,10 @@ def symbol_risk_report(spark: SparkSession, tables: str) -> DataFrame:
         "symbol", "days", "volatility", F.col("worst.depth").alias("max_drawdown"),
         fell("worst.peak_day").alias("peak_day"), fell("worst.day").alias("trough_day"),
     )
+
+
+def similar_symbols(spark: SparkSession, tables: str, k: int = 5, min_days: int = 20) -> DataFrame:
+    """For each symbol, the ``k`` others whose daily price changes are most like its own."""
+    ticks = read_table(spark, tables, "tick_store")
+    symbols = ticks.agg(F.approx_count_distinct("symbol")).first()[0]
+    return most_similar(daily_changes(ticks), k, min_days, blocks_for(symbols))

@@ -89,6 +89,14 @@ def compact_closed_chunks(spark: SparkSession, tables: str,
     return store.read().select(*STORED_COLUMNS)
 
 
+def thin_old_chunks(spark: SparkSession, tables: str,
+                    cutoff: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Keep only each symbol's last tick per hour in chunks that ended before ``cutoff``; the store's rows afterwards."""
+    store = _store_of_table(spark, tables, "thinned")
+    store.thin(cutoff)
+    return store.read().select(*STORED_COLUMNS)
+
+
 def retention_drop_chunks(spark: SparkSession, tables: str,
                           cutoff: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
     """Drop whole chunks that ended before ``cutoff``; the store's rows afterwards."""

@@ -94,22 +94,25 @@ def duplicate_tick_report(spark: SparkSession, tables: str) -> DataFrame:
     return g.where(F.col("rows") > 1)
 
 
-def sanity_violation(c: dict[str, Column] | None = None) -> Column:
-    """The first rule a tick breaks, or null.  Nulls never break a rule."""
-    col = c or {m: F.col(m) for m in ["symbol", *MEASURES]}
-    price, volume, high, low = col["price"], col["volume"], col["high"], col["low"]
+def measure_violation() -> Column:
+    """The first rule that a tick's measures break, or null.  Nulls never break a rule."""
+    price, volume, high, low = (F.col(m) for m in ["price", "volume", "high", "low"])
     non_finite = F.lit(False)
     for m in MEASURES:
-        non_finite = non_finite | F.coalesce(F.isnan(col[m]) | (F.abs(col[m]) == F.lit(float("inf"))), F.lit(False))
+        non_finite = non_finite | F.coalesce(F.isnan(m) | (F.abs(m) == F.lit(float("inf"))), F.lit(False))
     return (
-        F.when(col["symbol"].rlike(r"^\s*$"), F.lit("empty_symbol"))
-        .when(non_finite, F.lit("non_finite"))
+        F.when(non_finite, F.lit("non_finite"))
         .when(F.coalesce(price < 0, F.lit(False)) | F.coalesce(volume < 0, F.lit(False)), F.lit("negative"))
         .when(F.coalesce(high < low, F.lit(False)), F.lit("high_below_low"))
         .when(price.isNotNull() & high.isNotNull() & low.isNotNull() & ((price < low) | (price > high)), F.lit("price_outside_range"))
     )
 
 
+def sanity_violation() -> Column:
+    """The first rule a tick breaks, or null: it lacks a symbol, or its measures break one."""
+    return F.when(F.col("symbol").rlike(r"^\s*$"), F.lit("empty_symbol")).otherwise(measure_violation())
+
+
 def quote_sanity_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Stored ticks whose values cannot describe a real quote; nothing is removed."""
     ticks = _store(spark, tables).select(*TICK_COLUMNS)

@@ -22,6 +22,7 @@ from tickline.session import run_folder
 from tickline.sinks.store import STORED_COLUMNS, ForeignCheckpointError, TickStore, ensure_tick_table
 from tickline.sources.tables import read_table, table_glob
 from tickline.sources.topic import subscribe
+from tickline.streaming.alerts import price_alerts
 from tickline.streaming.ingest import IngestOptions, read_quarantine, start_ingest
 from tickline.streaming.producer import Table, start_producer, start_sweep_stream
 from tickline.streaming.queries import (
@@ -112,6 +113,14 @@ def stream_daily_close(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def stream_price_alerts(spark: SparkSession, tables: str, threshold: float = 0.02) -> DataFrame:
+    """Alert each time a symbol has moved by ``threshold`` since its last alert, once per alert, also across a restart."""
+    work = run_folder(spark, "price-alerts")
+    for _ in range(2):
+        _run(start_file_sink(price_alerts(_topic_stream(spark, tables), threshold), f"{work}/out", f"{work}/checkpoint", partitions=_cores(spark)))
+    return spark.read.parquet(f"{work}/out")
+
+
 def refresh_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a stored daily price summary current as ticks stream in; the summary after the stream."""
     work = run_folder(spark, "daily-summary")

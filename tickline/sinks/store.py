@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
@@ -34,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.functions.timefn import DEFAULT_CHUNK_DAYS, chunk_of
+from tickline.functions.timefn import DEFAULT_CHUNK_DAYS, chunk_of, hour_start
 from tickline.schema import MEASURES, TICK_COLUMNS
 from tickline.sinks import fs
 
@@ -63,6 +64,9 @@ STORE_SCHEMA = T.StructType(
 
 STORED_COLUMNS = [*TICK_COLUMNS, "chunk"]
 
+#: First part of the names of commits that hold a whole rewritten chunk.
+COMPACTED, THINNED = "compact", "thin"
+
 #: The topic record a stored tick came from, where the writer told it.
 ORIGIN = ["partition", "offset"]
 
@@ -124,6 +128,12 @@ def cluster_by_symbol_time(ticks: DataFrame, ranges: int | None = None) -> DataF
     return ticks.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order)
 
 
+def last_of_each_hour(ticks: DataFrame) -> DataFrame:
+    """Each symbol's latest stored row of every UTC hour, unchanged; the largest measures win among equal times."""
+    latest = F.max(F.struct("time", *MEASURES, "batch_id", *ORIGIN)).alias("t")
+    return ticks.groupBy("symbol", hour_start("time").alias("hour")).agg(latest).select("symbol", "t.*")
+
+
 class TickStore:
     """A chunked tick store in a folder."""
 
@@ -281,9 +291,26 @@ class TickStore:
     def compact(self, closed_before: datetime | date) -> list[date]:
         """Rewrite closed chunks (chunk + chunk_days <= closed_before) into one sorted commit each.
 
-        Chunks that gained nothing since their last compaction stay as they
-        are.  The driver learns one name per chunk and stream binding, however
-        many micro-batches wrote there.
+        No row changes.  Chunks that gained nothing since they were last
+        compacted or thinned stay as they are.
+        """
+        return self._rewrite_closed(closed_before, COMPACTED, (COMPACTED, THINNED), lambda rows: rows)
+
+    def thin(self, ended_before: datetime | date) -> list[date]:
+        """Keep only each symbol's last tick per UTC hour in closed chunks (chunk + chunk_days <= ended_before).
+
+        A day's last tick always stays.  Chunks that gained nothing since they were
+        last thinned are left alone; late ticks are thinned by the next run.
+        """
+        return self._rewrite_closed(ended_before, THINNED, (THINNED,), last_of_each_hour)
+
+    def _rewrite_closed(self, closed_before: datetime | date, kind: str, done: tuple[str, ...],
+                        shape: Callable[[DataFrame], DataFrame]) -> list[date]:
+        """Replace the rows of each closed chunk by what ``shape`` makes of them, in one commit of a ``kind``.
+
+        A chunk that consists of one commit of a kind in ``done`` needs nothing.
+        The driver learns one name per chunk and stream binding, however many
+        micro-batches wrote there.
 
         The new commit is hidden while it is written; one manifest version
         then shows it and hides the commits it replaces, so readers never
@@ -295,15 +322,15 @@ class TickStore:
         binding = F.when(F.col("commit").rlike(STREAM_COMMIT.pattern), F.substring_index("commit", "-", 1)).otherwise(F.col("commit"))
         newest = rows.groupBy("chunk", binding.alias("binding")).agg(F.max("commit").alias("commit"))
         changed = newest.groupBy("chunk").agg(F.collect_list("commit").alias("commits")).where(
-            (F.size("commits") > 1) | ~F.col("commits")[0].startswith("compact-"))
+            (F.size("commits") > 1) | ~F.substring_index(F.col("commits")[0], "-", 1).isin(*done))
         found = changed.collect()
         replaced = [f"{r['chunk'].isoformat()}/{commit}" for r in found for commit in r["commits"]]
         if not replaced:
             return []
         rows = rows.where(F.col("chunk").isin([r["chunk"] for r in found]))
-        name = f"compact-{uuid.uuid4().hex[:12]}"
+        name = f"{kind}-{uuid.uuid4().hex[:12]}"
         self._commit_manifest(hidden_commits=[*self.manifest.hidden_commits, name])
-        self.write(rows.drop("commit", "chunk"), commit=name)
+        self.write(shape(rows.drop("commit", "chunk")), commit=name)
         parts, ranges = _hidden_entries(replaced)
         self._commit_manifest(
             hidden_commits=[c for c in self.manifest.hidden_commits if c != name],
