@@ -26,14 +26,14 @@ def message(offset: int, text: str, topic: str = "quotes") -> tuple:
 
 def test_every_tick_is_counted_or_set_aside(spark, scratch):
     stored = ticks(spark, (0, " abc\t", 5.0, None), (0, "ABC", 4.0, 2.0), (0, "ABC", 4.0, 2.0), (1, "abc", None, None),
-                   (0, " \x01", 1.0, 1.0), (0, "neg", -1.0, 1.0), (0, "nan", float("nan"), 1.0), (0, "é ", 3.0, 1.0))
+                   (0, " \x01", 1.0, 1.0), (0, "neg", -1.0, 1.0), (0, "nan", float("nan"), 1.0), (0, "é\u2028", 3.0, 1.0))
     # made-up messages: the first landed twice, the last two cannot be stored
     sent = [message(1, '{"symbol":"Abc","timestamp":"2024-01-02T12:00:00Z","price":6,"volume":1}')] * 2 + [
         message(1, '{"symbol":"Abc","timestamp":"2024-01-02T13:00:00+01:00","price":6}', "other"),
         message(2, '{"symbol":"abc"}'), message(3, "[]")]
     build_history(stored, spark.createDataFrame(sent, TOPIC_RECORD_SCHEMA), f"{scratch}/out")
     clean = {(r.symbol, r.time): (r.price, r.volume, r.copies) for r in read_history(spark, f"{scratch}/out").collect()}
-    assert clean == {("ABC", NOON): (6.0, 1.0, 5), ("ABC", NOON + timedelta(minutes=1)): (None, None, 1), ("é ", NOON): (3.0, 1.0, 1)}
+    assert clean == {("ABC", NOON): (6.0, 1.0, 5), ("ABC", NOON + timedelta(minutes=1)): (None, None, 1), ("é\u2028", NOON): (3.0, 1.0, 1)}
     aside = sorted((r.reason, r.symbol) for r in read_set_aside(spark, f"{scratch}/out").collect() if r.symbol)
     assert aside == [("empty_symbol", " \x01"), ("missing_time", "abc"), ("negative", "neg"), ("non_finite", "nan")]
     assert read_set_aside(spark, f"{scratch}/out").where("reason = 'malformed' AND value = '[]'").count() == 1
