@@ -9,7 +9,7 @@ import re
 from collections import Counter
 
 import pytest
-from conftest import bag, duck, norm
+from conftest import bag, duck, formatted_plan, norm
 from pyspark.sql import functions as F
 
 from tickline.plans import storage_jobs, store_reports, stream_jobs, topic_reports
@@ -94,6 +94,11 @@ def test_batch_audit_counts(spark, small_tables):
             assert json.loads(r.sample) is not None
 
 
+def test_batch_audit_gathers_no_payloads(spark, small_tables):
+    steps = formatted_plan(topic_reports.batch_audit(spark, small_tables)).split("\n\n")
+    assert not [x for x in steps if ") BroadcastExchange" in x and "offset#" in x and "sample#" in x]
+
+
 def test_encoded_messages(spark, small_tables):
     stamp = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}(Z|\+00:00)$")
     rows = store_reports.encoded_store(spark, small_tables).collect()
