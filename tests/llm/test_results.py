@@ -1,11 +1,13 @@
 """Corpus operators against plain Python versions, exact round trips and held-out accuracy, on texts made up here."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickline.llm import decontaminate, near_duplicates
@@ -19,7 +21,7 @@ from tickline.llm.packing import place_pieces, plan_packing, tokenized_pieces
 from tickline.llm.page_text import main_text
 from tickline.llm.personal_data import base_spans, find_personal_data, trained_judge
 from tickline.llm.preferences import format_preferences
-from tickline.llm.quality import rate_quality
+from tickline.llm.quality import _fold, labelled_texts, rate_quality, toxic_words
 from tickline.llm.queries import default_tokenizer
 from tickline.llm.repeats import remove_repeats
 from tickline.llm.words import find_words, run_hashes
@@ -177,6 +179,31 @@ def test_toxic_texts_are_told_by_a_few_words(spark):
     assert {r.doc_id for r in rated if not r.kept} == set(range(200, 400, 4))
 
 
+def test_scores_count_every_trusted_text(spark):
+    texts = [f"{x} {y}" for x in "abcdef" for y in "abcdef" if x != y]
+    picked = Counter(texts[k * k % 30] for k in range(40_000))
+    nth = (F.col("id") * F.col("id") % 30 + 1).cast("int")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, texts)), nth).alias("text"))
+    rated = rate_quality(docs, docs.select("doc_id")).select("text", "score", _fold("text").alias("fold")).distinct().collect()
+    folds = {r.text: r.fold for r in rated}
+    ngrams = lambda text: [*text.split(), text]
+    count = lambda some: Counter(g for t in some for g in ngrams(t) for _ in range(picked[t]))
+    everywhere, other = count(picked), [count(t for t in picked if folds[t] != k) for k in (0, 1)]
+    for r in rated:
+        known = other[r.fold]
+        ratios = [known[g] / known.total() * everywhere.total() / everywhere[g] for g in ngrams(r.text)]
+        assert r.score == pytest.approx(sum(math.log((x + 1) / 2) for x in ratios) / 3, abs=1e-5)
+
+
+def test_toxic_words_come_from_every_labelled_text(spark):
+    # insults made up for the test
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0 and id % 7 < 3, 'zork you', if(id % 1001 = 0, 'zork', 'you'))").alias("text"))
+    known = labelled_texts(docs, docs.where("doc_id % 2 = 1").select("doc_id"), docs.where("doc_id % 2 = 0").select("doc_id"), "doc_id", "text")
+    toxic = sum(k % 7 < 3 or k % 1001 == 0 for k in range(0, 60_000, 2))
+    trusted = sum(k % 1001 == 0 for k in range(1, 60_000, 2))
+    assert toxic_words(known, "text") == {"zork": pytest.approx(math.log(toxic / (trusted + 1)))}
+
+
 def test_packed_ids_are_those_of_the_tokenizer(corpus, tmp_path):
     texts, docs = corpus
     import os

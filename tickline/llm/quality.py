@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.tables import bounded_sample
+from tickline.llm.tables import stored
 
 #: The characters that separate words, and those counted as symbols.
 SPACE = " \t\n\x0b\x0c\r"
@@ -43,15 +43,13 @@ class QualityRules:
 
     ``min_words`` and ``max_repeat_percent`` are fixed rules.  ``trusted_loss`` is
     the share of trusted documents that may score too low to be kept, which sets
-    the least score for all documents.  ``trusted_limit`` bounds how many trusted documents the target distribution is estimated from, and
-    how many toxic ones the marked words.  A text is toxic if the log-likelihood
+    the least score for all documents.  A text is toxic if the log-likelihood
     ratios of the marked words in it, each counted once, add up to ``toxic_from``.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     trusted_loss: float = 0.005
-    trusted_limit: int = 20_000
     toxic_from: float = 5.0
 
 
@@ -88,24 +86,35 @@ def _fold(text: str) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), F.lit(2)).cast("int")
 
 
+def labelled_texts(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None, key: str, text: str) -> DataFrame:
+    """The texts of all trusted and toxic documents, with ``_trusted`` and ``_toxic`` (1 or null).
+
+    They are stored, since several passes read them.
+    """
+    mark = lambda keys, *marks: keys.select(key, *(F.lit(m).cast("int").alias(c) for c, m in zip(("_trusted", "_toxic"), marks)))
+    marks = mark(trusted, 1, None)
+    if toxic is not None:
+        marks = marks.unionByName(mark(toxic, None, 1))
+    marks = marks.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_trusted").alias("_trusted"), F.max("_toxic").alias("_toxic"))
+    return stored(docs.select(key, text).join(marks, key).select(text, "_trusted", "_toxic"), "labelled-texts")
+
+
 def ngram_weights(docs: DataFrame, trusted: DataFrame, text: str) -> list[float]:
-    """Log-likelihood ratio of each bucket between trusted documents and all documents.
-
-    ``trusted`` is joined to ``docs`` by its first column.  The first half of the
-    list is for texts of fold 0 and comes from trusted texts of fold 1, the
-    second the other way round.  So no text is ever compared with itself, and
-    being trusted gains a text nothing.  The trusted distribution is mixed with
-    that of the corpus in equal parts, so an n-gram that few trusted texts happen
-    to lack weighs little.  Without trusted texts all ratios are 0.
+    """Log-likelihood ratio of each bucket between ``trusted`` documents and all documents.
+
+    The first half of the list is for texts of fold 0 and comes from trusted
+    texts of fold 1, the second the other way round.  So no text is ever
+    compared with itself, and being trusted gains a text nothing.  The trusted
+    distribution is mixed with that of the corpus in equal parts, so an n-gram
+    that few trusted texts happen to lack weighs little.  Without trusted texts
+    all ratios are 0.
     """
-    key = trusted.columns[0]
-    mine = F.when(F.col("_trusted").isNotNull(), F.col("_fold"))
+    ngrams = lambda some, fold: _ngrams(some.select(text), text).select(fold.alias("fold"), F.explode(F.concat("_one", "_two")).alias("ngram"))
     counts = (
-        _ngrams(docs.select(key, text), text)
-        .join(F.broadcast(trusted), key, "left")
-        .select(mine.alias("fold"), F.explode(F.concat("_one", "_two")).alias("ngram"))
+        ngrams(docs, F.lit(None).cast("int"))
+        .unionByName(ngrams(trusted, F.col("_fold")))
         .groupBy(_bucket(F.col("ngram")).alias("bucket"))
-        .agg(F.count("*").alias("raw"), *(F.count(F.when(F.col("fold") == 1 - k, 1)).alias(f"other{k}") for k in (0, 1)))
+        .agg(F.count(F.when(F.col("fold").isNull(), 1)).alias("raw"), *(F.count(F.when(F.col("fold") == 1 - k, 1)).alias(f"other{k}") for k in (0, 1)))
         .collect()
     )
     size = 1 << BUCKET_BITS
@@ -127,14 +136,13 @@ def _score(weights: list[float]) -> Column:
     return F.when(F.size("_one") > 0, total / (F.size("_one") + F.size("_two"))).otherwise(0.0)
 
 
-def least_score(docs: DataFrame, trusted: DataFrame, text: str, weights: list[float], rules: QualityRules) -> float:
-    """The score that all but a share of ``rules.trusted_loss`` of trusted documents reach.
+def least_score(trusted: DataFrame, text: str, weights: list[float], rules: QualityRules) -> float:
+    """The score that all but a share of ``rules.trusted_loss`` of ``trusted`` documents reach.
 
     The fewer trusted texts there are, the less they tell how low others may
     score, so an allowance is taken off that shrinks as their number grows.
     """
-    key = trusted.columns[0]
-    known = _ngrams(docs.select(key, text).join(F.broadcast(trusted), key, "left_semi"), text).where(F.size("_one") >= rules.min_words)
+    known = _ngrams(trusted.select(text), text).where(F.size("_one") >= rules.min_words)
     found, n = known.agg(F.percentile_approx(_score(weights), [rules.trusted_loss, 0.5], 100_000), F.count("*")).first()
     return found[0] - 3 * (found[1] - found[0]) / math.sqrt(n) - 1 / n if found else 0.0
 
@@ -144,15 +152,12 @@ def _plain_words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
 
 
-def toxic_words(docs: DataFrame, trusted: DataFrame, toxic: DataFrame, key: str, text: str, limit: int) -> dict[str, float]:
+def toxic_words(known: DataFrame, text: str) -> dict[str, float]:
     """Words that mark toxic texts, each with its log-likelihood ratio between toxic and trusted ones.
 
-    ``trusted`` and ``toxic`` hold keys; about ``limit`` of each are used at most,
-    picked by hash.  A key in both counts as toxic.
+    ``known`` holds ``labelled_texts``.  A text that is both counts as toxic.
     """
-    some = lambda keys, mark: bounded_sample(keys.select(key).where(F.col(key).isNotNull()).distinct(), limit).withColumn("_toxic", F.lit(mark))
-    ids = some(toxic, 1).unionByName(some(trusted, 0)).groupBy(key).agg(F.max("_toxic").alias("_toxic"))
-    known = docs.select(key, text).join(F.broadcast(ids), key)
+    known = known.select(text, F.coalesce("_toxic", F.lit(0)).alias("_toxic"))
     texts = {r["_toxic"]: r["count"] for r in known.groupBy("_toxic").count().collect()}
     if len(texts) < 2:
         return {}
@@ -199,10 +204,11 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     holds keys of documents known as toxic; with it, texts with their typical
     words are not kept either.
     """
-    insults = toxic_words(docs, trusted, toxic, key, text, rules.trusted_limit) if toxic is not None else {}
-    known = bounded_sample(trusted.select(key).where(F.col(key).isNotNull()).distinct(), rules.trusted_limit).withColumn("_trusted", F.lit(1))
-    weights = ngram_weights(docs, known, text)
-    least = least_score(docs, known, text, weights, rules)
+    known = labelled_texts(docs, trusted, toxic, key, text)
+    insults = toxic_words(known, text) if toxic is not None else {}
+    good = known.where("_trusted = 1")
+    weights = ngram_weights(docs, good, text)
+    least = least_score(good, text, weights, rules)
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     symbols = _having(content, SYMBOLS, F.length(content) - F.length(F.translate(content, SYMBOLS, "")), F.lit(0))
