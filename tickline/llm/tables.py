@@ -1,9 +1,8 @@
-"""Intermediate tables and bounded samples."""
+"""Intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickline.session import run_folder
 
@@ -13,14 +12,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def bounded_sample(df: DataFrame, limit: int) -> DataFrame:
-    """All rows of ``df``, or about ``limit`` of them picked by hash, the same ones every time.
-
-    Each task decides for itself, so nothing is sorted or gathered.
-    """
-    rows = df.count()
-    if rows <= limit:
-        return df
-    return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 30)) < int(limit / rows * (1 << 30)))
