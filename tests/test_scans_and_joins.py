@@ -7,9 +7,12 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from tickline.operators.asof import asof_latest
 from tickline.operators.ranges import records_in_batches
 from tickline.operators.sequences import consecutive_pairs, equal_value_runs
+from tickline.operators.sweeps import active_per_sweep
 from tickline.schema import TICK_SCHEMA
 
 T0 = datetime(2024, 3, 1, 20, 0)
@@ -111,3 +114,17 @@ def test_range_join_has_no_cartesian_product(spark):
     cdf = spark.createDataFrame([("q", 0, "t", 0, 0, 5)], "query_id string, batch_id long, topic string, partition int, start_offset long, end_offset long")
     plan = records_in_batches(rdf, cdf)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_symbols_of_sweeps_are_found_once_and_by_many_tasks(spark):
+    rnd = random.Random(5)
+    at = lambda: T0 + timedelta(minutes=rnd.randrange(0, 3 * 24 * 60, 30))
+    sweeps = [(k, at()) for k in range(60)]
+    # entries overlap, touch, repeat, or end before they begin
+    entries = [(rnd.choice("ABCDEFGH"), at(), rnd.choice([None, at(), at()])) for _ in range(50)] * 2
+    found = active_per_sweep(spark.createDataFrame(sweeps, "poll_id long, instant timestamp"),
+                             spark.createDataFrame(entries, "symbol string, added_at timestamp, removed_at timestamp"),
+                             T0.date(), (T0 + timedelta(days=3)).date())
+    want = {(k, s) for k, t in sweeps for s, a, r in entries if a <= t and (r is None or r > t)}
+    assert Counter((r.poll_id, r.symbol) for r in found.collect()) == Counter(want)
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
