@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import bag
+from conftest import bag, formatted_plan
 from pyspark.sql import functions as F
 
 from tickline.operators.ranges import skipped_records
@@ -93,3 +93,10 @@ def test_redrive_repairs_times_and_symbols_once(spark, scratch):
         kept = read_quarantined(spark, f"{scratch}/quarantine").select("partition", "offset", "reject_reason").collect()
         reasons = {3: "bad_time", 4: "bad_time", 5: "bad_time", 6: "bad_time", 7: "malformed", 8: "empty", 10: "missing_time"}
         assert sorted(map(tuple, kept)) == sorted([(0, k, r) for k, r in reasons.items()] + [(1, 0, "bad_time")])
+
+
+def test_lost_polls_are_found_without_gathering_the_topic(spark, small_tables):
+    polls, records = (read_table(spark, small_tables, t) for t in ("quote_polls", "poll_topic"))
+    lost = recovery_jobs.lost_polls(polls.union(polls), records)
+    assert "BroadcastExchange" not in formatted_plan(lost)
+    assert bag(lost.collect()) == bag(recovery_jobs.lost_polls(polls, records).collect())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickline.operators.messages import of_topic, with_reject_reason
 from tickline.operators.ranges import skipped_records
 from tickline.operators.repairs import repaired
-from tickline.plans.poll_reports import quote_to_tick, responses
+from tickline.plans.poll_reports import quote_to_tick
 from tickline.plans.storage_jobs import publish_ticks_job, read_back_messages
 from tickline.schema import TICK_COLUMNS, TOPIC_RECORD_SCHEMA
 from tickline.session import run_folder
@@ -64,9 +64,14 @@ def backfill_skipped_records(spark: SparkSession, tables: str, folder: str | Non
 
 
 def lost_polls(polls: DataFrame, records: DataFrame) -> DataFrame:
-    """Successful polls, as ticks, of which ``records`` hold no accepted message with their symbol and time."""
+    """Successful polls, as ticks, of which ``records`` hold no accepted message with their symbol and time.
+
+    Polls may be logged twice.  Repeats are removed among the lost ones, which
+    are few.  Both sides are sorted by symbol and time, so neither has to fit in
+    memory.
+    """
     arrived = with_reject_reason(records).where(F.col("reject_reason").isNull()).select("symbol", "time")
-    return quote_to_tick(polls).join(arrived, ["symbol", "time"], "left_anti")
+    return quote_to_tick(polls).join(arrived.hint("merge"), ["symbol", "time"], "left_anti").dropDuplicates(["response_id"])
 
 
 def republish_lost_polls(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def republish_lost_polls(spark: SparkSession, tables: str, folder: str | None =
     if fs.exists(spark, appended):
         landed = landed.unionByName(read_topic(spark, appended, POLL_TOPIC))
     used = landed.agg(F.max("offset")).first()[0] or 0
-    publish_ticks_job(lost_polls(responses(spark, tables), landed), appended, POLL_TOPIC, sequence=(used >> SEQUENCE_SHIFT) + 1)
+    publish_ticks_job(lost_polls(read_table(spark, tables, "quote_polls"), landed), appended, POLL_TOPIC, sequence=(used >> SEQUENCE_SHIFT) + 1)
     return read_back_messages(spark, appended, POLL_TOPIC)
 
 
