@@ -21,7 +21,7 @@ from tickline.llm.packing import place_pieces, plan_packing, tokenized_pieces
 from tickline.llm.page_text import main_text
 from tickline.llm.personal_data import base_spans, find_personal_data, trained_judge
 from tickline.llm.preferences import format_preferences
-from tickline.llm.quality import _fold, labelled_texts, rate_quality, toxic_words
+from tickline.llm.quality import _fold, labelled_texts, likely_among, rate_quality, toxic_words
 from tickline.llm.queries import default_tokenizer
 from tickline.llm.repeats import remove_repeats
 from tickline.llm.words import find_words, run_hashes
@@ -204,6 +204,14 @@ def test_toxic_words_come_from_every_labelled_text(spark):
     assert toxic_words(known, "text") == {"zork": pytest.approx(math.log(toxic / (trusted + 1)))}
 
 
+@pytest.mark.parametrize("kind", ["int", "long", "string"])
+def test_texts_without_a_label_are_left_out_before_the_join(spark, kind):
+    docs = spark.range(100_000).select("id", F.lit("text").alias("text"))
+    labels = spark.range(0, 100_000, 5).select(F.col("id").cast(kind))
+    found = {r.id for r in likely_among(docs, labels, "id").select("id").collect()}
+    assert found >= set(range(0, 100_000, 5)) and len(found) < 20_100
+
+
 def test_packed_ids_are_those_of_the_tokenizer(corpus, tmp_path):
     texts, docs = corpus
     import os

@@ -33,6 +33,9 @@ FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 #: Buckets are the leading bits of a 64-bit n-gram hash.
 BUCKET_BITS = 14
 
+#: Bits of the filter that finds labelled documents, and how many of them one row of it holds.
+FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
+
 #: A word marks toxic texts if so many of them, and this share of them, hold it, and so many times the share of trusted texts.
 MARKED_TEXTS, MARKED_SHARE, MARKED_RATIO = 5, 0.02, 10
 
@@ -86,17 +89,34 @@ def _fold(text: str) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), F.lit(2)).cast("int")
 
 
+def likely_among(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``keys``, and few others.
+
+    Keys are hashed to the bits of a filter of 8 MB, which every task gets, however many keys there are.
+    """
+    # as text, since the hash of a number depends on its type
+    bit = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(FILTER_BITS))
+    place = {"_row": F.floor(bit / ROW_BITS), "_bit": bit % ROW_BITS}
+    filled = keys.select(key).withColumns(place).groupBy("_row").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("_bit") % 8).cast("int")) == 1
+    return docs.withColumns(place).join(F.broadcast(filled), "_row").where(is_set).select(*docs.columns)
+
+
 def labelled_texts(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None, key: str, text: str) -> DataFrame:
     """The texts of all trusted and toxic documents, with ``_trusted`` and ``_toxic`` (1 or null).
 
-    They are stored, since several passes read them.
+    They are stored, since several passes read them.  Other texts are left out
+    before the join, so they are never shuffled.
     """
     mark = lambda keys, *marks: keys.select(key, *(F.lit(m).cast("int").alias(c) for c, m in zip(("_trusted", "_toxic"), marks)))
     marks = mark(trusted, 1, None)
     if toxic is not None:
         marks = marks.unionByName(mark(toxic, None, 1))
     marks = marks.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_trusted").alias("_trusted"), F.max("_toxic").alias("_toxic"))
-    return stored(docs.select(key, text).join(marks, key).select(text, "_trusted", "_toxic"), "labelled-texts")
+    texts = likely_among(docs.select(key, text), marks, key)
+    # always in sorted order: labels may be too many to hold, and their size is only guessed
+    return stored(texts.join(marks.hint("merge"), key).select(text, "_trusted", "_toxic"), "labelled-texts")
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, text: str) -> list[float]:
