@@ -10,6 +10,7 @@ from datetime import datetime
 from conftest import bag, formatted_plan
 from pyspark.sql import functions as F
 
+from tickline.operators.messages import with_reject_reason
 from tickline.operators.ranges import skipped_records
 from tickline.plans import recovery_jobs
 from tickline.plans.poll_reports import responses
@@ -100,3 +101,39 @@ def test_lost_polls_are_found_without_gathering_the_topic(spark, small_tables):
     lost = recovery_jobs.lost_polls(polls.union(polls), records)
     assert "BroadcastExchange" not in formatted_plan(lost)
     assert bag(lost.collect()) == bag(recovery_jobs.lost_polls(polls, records).collect())
+
+
+def test_only_skipped_records_are_decoded_and_shuffled(spark, scratch):
+    topic(spark, {k: tick(k) for k in range(40)}).write.parquet(f"{scratch}/topic")
+    commits = spark.createDataFrame([("q", 0, "quote_ticks", 0, 20, 30)], COMMITS)
+    plan = formatted_plan(skipped_records(spark.read.parquet(f"{scratch}/topic"), commits))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan and "Aggregate" not in plan
+
+
+def test_backfill_decodes_what_was_skipped_once_per_query(spark, scratch, monkeypatch):
+    seen = []
+
+    def noted(records):
+        seen.append(sorted((r.query_id, r.offset) for r in records.select("query_id", "offset").collect()))
+        return with_reject_reason(records)
+
+    monkeypatch.setattr(recovery_jobs, "with_reject_reason", noted)
+    records = topic(spark, {k: tick(k) for k in range(40)})
+    commits = spark.createDataFrame([("a", 0, "quote_ticks", 0, 3, 40), ("b", 0, "quote_ticks", 0, 2, 40)], COMMITS)
+    recovery_jobs.backfill_skipped(records, commits, scratch)
+    assert seen == [[("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 1)]]
+
+
+def test_backfill_keeps_repeats_nulls_and_differing_copies_apart(spark, scratch):
+    first = topic(spark, {0: tick(0), 1: tick(1), 2: ""})
+    other = topic(spark, {1: tick(7)})  # another payload under an offset in use
+    unread = first.limit(1).withColumn("value", F.lit(None).cast("binary")).withColumn("offset", F.lit(3).cast("long"))
+    nowhere = first.limit(1).withColumn("offset", F.lit(None).cast("long"))
+    records = first.unionByName(first).unionByName(other).unionByName(unread).unionByName(nowhere)
+    commits = spark.createDataFrame([("q", 0, "quote_ticks", 0, 9, 10), ("q", 1, "quote_ticks", 0, None, None)], COMMITS)
+    stores = recovery_jobs.backfill_skipped(records, commits, scratch)
+    stored = ensure_tick_table(spark, stores["q"]).read(with_origin=True).select("offset", "symbol").collect()
+    assert sorted(map(tuple, stored)) == [(0, "S0"), (1, "S1"), (1, "S7")]
+    kept = read_quarantined(spark, stores["q"].replace("/store", "/quarantine")).select("offset", "value", "reject_reason").collect()
+    assert sorted(map(tuple, kept)) == [(2, bytearray(), "empty"), (3, None, "empty")]

backfill_skipped_records: find skipped records before decoding them

Symptom: The whole topic was decoded three times and shuffled twice, although only skipped records are stored.
Evidence: Where each partition begins was worked out from decoded, de-duplicated records, once for the bucket width and once for the gaps; three stages each read all 1,716,027 records of the 0.06 GB input and spent 21 to 25 CPU seconds.
Fix: Take the partitions' bounds from the offset column alone, write the few gaps down so that Spark can send them to the records, and decode and de-duplicate only what was skipped. Stored and rejected records are staged apart, so each part is read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1302 -> 654 s, shuffle 1.95 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.40 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 386 -> 252 MB; at 6 GB of input CPU 5862 -> 2259 s, shuffle 16.78 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 21.08 -> 14.60 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 1217 -> 564 s, shuffle 1.95 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.40 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 386 -> 252 MB.

@@ -32,23 +32,25 @@ def backfill_skipped(records: DataFrame, commits: DataFrame, folder: str) -> dic
     """Store the records that each consumer query skipped; returns the store of each query.
 
     ``records`` and ``commits`` are of one topic.  Every query has a tick store
-    and a quarantine of its own under ``folder``.  The topic is read once: what
-    was skipped is written down by query, then taken over from there.
+    and a quarantine of its own under ``folder``.  Only skipped records are
+    decoded.  They are written down by query and by whether they can be stored,
+    then taken over from there.
     """
     spark = records.sparkSession
+    skipped = with_reject_reason(skipped_records(records.select("partition", "offset", "value"), commits))
     payload = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
-    checked = with_reject_reason(records).select("partition", "offset", *TICK_COLUMNS, "reject_reason", payload).distinct()
+    checked = skipped.select("partition", "offset", *TICK_COLUMNS, "reject_reason", payload, "query_id").distinct()
+    checked = checked.withColumn("rejected", F.col("reject_reason").isNotNull())
     staged = run_folder(spark, "skipped")
-    skipped_records(checked, commits).write.partitionBy("query_id").parquet(staged)
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in checked.schema)}, query_id string"
-    skipped = spark.read.schema(schema).parquet(staged)
+    checked.write.partitionBy("query_id", "rejected").parquet(staged)
+    found = spark.read.schema(checked.schema).parquet(staged)
     stores = {}
     for row in commits.select("query_id").distinct().collect():
-        own = skipped.where(F.col("query_id") == row["query_id"])
+        own = found.where(F.col("query_id") == row["query_id"])
         place = f"{folder}/{quote(row['query_id'], safe='')}"
         stores[row["query_id"]] = f"{place}/store"
-        store_missing(own.where(F.col("reject_reason").isNull()), ensure_tick_table(spark, f"{place}/store"))
-        quarantine_missing(own.where(F.col("reject_reason").isNotNull()), f"{place}/quarantine")
+        store_missing(own.where("not rejected"), ensure_tick_table(spark, f"{place}/store"))
+        quarantine_missing(own.where("rejected"), f"{place}/quarantine")
     return stores
 
 
