@@ -184,3 +184,21 @@ def test_repeats_are_removed_by_hashing(spark, small_tables, job):
     plan = formatted_plan(job(spark, small_tables))
     assert "SortAggregate" not in plan
     assert "RoundRobin" not in plan
+
+
+def test_offsets_are_shuffled_once_to_find_their_ranges(spark):
+    rows = [("t", 0, o) for o in (7, 7, 8, 8, 8, 10, None, None)] + [(None, None, 6), (None, None, 6)]
+    ranges = offset_ranges(spark.createDataFrame(rows, "topic string, partition int, offset long"))
+    assert formatted_plan(ranges).count("Arguments: hashpartitioning") == 1
+    found = [(r["topic"], r["first"], r["last"]) for r in ranges.collect()]
+    assert sorted(found, key=str) == sorted([("t", 7, 8), ("t", 10, 10), ("t", None, None), (None, 6, 6)], key=str)
+
+
+def test_only_identical_copies_of_a_record_collapse(spark, scratch):
+    rows = [("t", 0, 5, "a"), ("t", 0, 5, "a"), ("t", 0, 5, "b"), ("t", 0, 5, None), ("t", 0, None, "a"), ("t", 0, None, "a"), (None, None, 6, "a")]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    seen = []
+    handle = once.once(f"{scratch}/notes", lambda batch, _: seen.append(bag(batch.collect())))
+    handle(records, 0)
+    handle(records, 1)
+    assert seen == [bag(set(rows)), bag([("t", 0, None, "a"), (None, None, 6, "a")])]

@@ -37,9 +37,13 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
-    """The records' offsets as ranges of consecutive ones, none across a bucket border."""
-    keys = records.select(*RECORD_KEY, F.floor(F.col("offset") / BUCKET).alias("bucket")).distinct()
-    nth = F.row_number().over(Window.partitionBy("topic", "partition", "bucket").orderBy("offset"))
+    """The records' offsets as ranges of consecutive ones, none across a bucket border.
+
+    Equal offsets share a rank, so they need not be made distinct first, which
+    would shuffle them once more.
+    """
+    keys = records.select(*RECORD_KEY, F.floor(F.col("offset") / BUCKET).alias("bucket"))
+    nth = F.dense_rank().over(Window.partitionBy("topic", "partition", "bucket").orderBy("offset"))
     runs = keys.withColumn("run", F.col("offset") - nth).groupBy("topic", "partition", "bucket", "run")
     return runs.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
 
