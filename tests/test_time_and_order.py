@@ -6,8 +6,10 @@ import math
 import random
 from datetime import date, datetime, timedelta, timezone
 
+from conftest import formatted_plan
 from pyspark.sql import functions as F
 
+from tickline.functions import timefn
 from tickline.functions.timefn import chunk_of, normalize_event_time, utc_date
 from tickline.operators.latest import latest_per_key, newest_n
 from tickline.schema import TICK_SCHEMA
@@ -86,3 +88,17 @@ def test_hour_and_bucket_alignment(spark):
     r = df.select(hour_start("t").alias("h"), floor_instant("t", 300_000_000).alias("b")).first()
     assert r.h == datetime(2024, 3, 1, 10, 0) and r.b == datetime(2024, 3, 1, 10, 5)
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_full_instants_are_cast_and_read_as_by_the_pattern(spark):
+    dates = ["0000-01-01", "1582-10-10", "1900-02-29", "2024-02-29", "2024-02-30", "2024-13-01", "9999-12-31"]
+    times = ["00:00", "23:59:59", "23:59:60", "24:00:00", "12:30:15.5", "12:30:15.123456", "12:30:15.1234567"]
+    offsets = ["", "Z", "z", "+00:00", "-00:00", "+05:45", "-18:00", "+18:01", "+05:60", "Z\n", "\n", " Z"]
+    texts = [f"{d}{sep}{t}{o}" for d in dates for sep in "T " for t in times for o in offsets] + [None, "", "1709640000"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    with_offset = F.when(F.col("text").rlike(r"(Z|[+-]\d{2}:\d{2})\z"), F.col("text")).otherwise(F.concat("text", F.lit("Z")))
+    by_pattern = F.when(F.col("text").rlike(timefn.ISO_INSTANT_PATTERN), F.try_to_timestamp(with_offset, F.lit(timefn.ISO_INSTANT_FORMAT)))
+    found = rows.select("text", F.unix_micros(timefn.normalize_event_time("text")).alias("found"), F.unix_micros(by_pattern).alias("expected"))
+    assert found.where("not (found <=> expected)").collect() == []
+    assert found.where("found is not null").count() > 100
+    assert "cast(text" in formatted_plan(found)
